@@ -1,0 +1,32 @@
+"""Shared plan helpers: checked broadcasts and copy removal."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup side may have to be broadcast.  Beyond it
+# the join falls back to a shuffle (sort-merge) join, and AQE's skew-join
+# handling splits hot keys.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS
+                      ) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably has few rows.
+
+    The check counts at most ``max_rows + 1`` rows, so it is cheap on a small
+    side and bounded on a large one.  When the side is too large the plain
+    DataFrame is returned and the planner shuffles both sides instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def drop_copies(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Keep one row per ``keys`` where rows equal on ``keys`` are copies.
+
+    The tables promise that rows agreeing on these keys are exact copies,
+    so a hash on the keys is enough (cheaper than hashing whole rows).
+    """
+    return df.dropDuplicates(keys)
