@@ -50,12 +50,17 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession) -> str:
     """Root folder for tables written by jobs.
 
-    ``eventscope.output.dir`` when set, else ``<spark.checkpoint.dir>/tables``.
+    ``eventscope.output.dir`` when set, else ``<spark.checkpoint.dir>/tables``,
+    else the session's warehouse folder (where Spark itself keeps managed
+    tables).
     """
     path = spark.conf.get(OUTPUT_DIR_KEY, None)
     if path:
         return path.rstrip("/")
-    return shared_dir(spark) + "/tables"
+    if spark.conf.get("spark.checkpoint.dir", None):
+        return shared_dir(spark) + "/tables"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + \
+        "/eventscope_tables"
 
 
 def run_id() -> str:

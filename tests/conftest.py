@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -51,15 +53,25 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic) and not isinstance(v, np.datetime64):
+        return _norm(v.item())
     if isinstance(v, float):
         if math.isnan(v):
             return None
         r = round(v, 6)
         return 0.0 if r == 0 else r
-    if isinstance(v, (pd.Timestamp,)):
+    if isinstance(v, pd.Timestamp):
+        if v == v.normalize():
+            return v.date().isoformat()
+        return v.isoformat()
+    if isinstance(v, dt.datetime):
+        if v.time() == dt.time(0):
+            return v.date().isoformat()
         return v.isoformat()
+    if isinstance(v, np.datetime64):
+        return _norm(pd.Timestamp(v))
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
