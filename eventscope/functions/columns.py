@@ -33,7 +33,7 @@ def pad_code(col, width: int = 6) -> Column:
 def parse_date(col, formats: Iterable[str] = DATE_FORMATS) -> Column:
     """Text in any of ``formats`` -> date; NULL when nothing parses."""
     c = _c(col)
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
 def format_date(col, style: str = "yyyy-MM-dd") -> Column:
