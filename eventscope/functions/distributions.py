@@ -56,3 +56,22 @@ def f_upper(f, d1, d2) -> Column:
                   | (d2 <= 0), F.lit(None).cast("double")).otherwise(
         F.when(f <= 0, F.lit(1.0)).otherwise(
             regularized_beta(d2 / (d2 + d1 * f), d2 / 2.0, d1 / 2.0)))
+
+
+# Reference SQL (DuckDB) for the two-sided t tail at whole-number degrees of
+# freedom, by the exact finite series of the Student t distribution function
+# (theta = atan(|t| / sqrt(dof))).  Placeholders: {t} and {dof}.
+T_TWO_SIDED_P_SQL = """(CASE WHEN ({t}) IS NULL OR ({dof}) IS NULL OR ({dof}) < 1
+ THEN NULL
+ ELSE 1 - CASE WHEN ({dof})::BIGINT % 2 = 0
+   THEN sin(atan(abs({t}) / sqrt({dof}))) * list_sum(list_transform(
+        range(0, (({dof})::BIGINT - 2) // 2 + 1),
+        lambda k: exp(lgamma(k + 0.5) - lgamma(0.5) - lgamma(k + 1))
+                  * pow(cos(atan(abs({t}) / sqrt({dof}))), 2 * k)))
+   ELSE 2 / pi() * (atan(abs({t}) / sqrt({dof}))
+        + sin(atan(abs({t}) / sqrt({dof}))) * cos(atan(abs({t}) / sqrt({dof})))
+        * coalesce(list_sum(list_transform(
+            range(0, (({dof})::BIGINT - 3) // 2 + 1),
+            lambda k: exp(lgamma(k + 1) + lgamma(1.5) - lgamma(k + 1.5))
+                      * pow(cos(atan(abs({t}) / sqrt({dof}))), 2 * k))), 0))
+ END END)"""

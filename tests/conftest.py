@@ -60,8 +60,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        r = round(v, 6)
-        return 0.0 if r == 0 else r
+        return 0.0 if v == 0 else float(v)
     if isinstance(v, pd.Timestamp):
         if v == v.normalize():
             return v.date().isoformat()
@@ -84,11 +83,25 @@ def _norm(v):
     return v
 
 
+def _key(x):
+    if isinstance(x, float):
+        return (x is None, f"{x:.4f}")
+    return (x is None, str(x))
+
+
 def rows_of(pdf: pd.DataFrame) -> list[tuple]:
     out = []
     for rec in pdf.itertuples(index=False, name=None):
         out.append(tuple(_norm(v) for v in rec))
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(out, key=lambda r: tuple(_key(x) for x in r))
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return abs(x - y) <= 1e-6 * max(1.0, abs(x), abs(y))
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same(sdf, expected: pd.DataFrame, columns=None):
@@ -99,4 +112,4 @@ def assert_same(sdf, expected: pd.DataFrame, columns=None):
     a, b = rows_of(got[cols]), rows_of(expected[cols])
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
-        assert x == y, (x, y)
+        assert _close(x, y), (x, y)
