@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventscope.operators import ownership as own
+from eventscope.operators import registry as reg
 from eventscope.sources.sinks import save_table
 from eventscope.sources.tables import read_table
 
@@ -38,3 +39,15 @@ def ownership_panel(spark: SparkSession, base: str) -> DataFrame:
         read_table(spark, base, "deal_events", ["event_id"]),
         read_table(spark, base, "top_holders"), _registry(spark, base))
     return save_table(spark, panel, "ownership_panel")
+
+
+def build_investor_registry(spark: SparkSession, base: str) -> DataFrame:
+    """Stacked registry tagged by each list's file name, written as a table.
+
+    Every list's rows carry their source file name, so one scan reads all
+    lists at once.
+    """
+    lists = read_table(spark, base, "investor_registry",
+                       ["row_ord", "holder", "investor_type", "nature",
+                        "source_file"])
+    return save_table(spark, reg.build_registry(lists), "investor_registry")

@@ -94,3 +94,22 @@ def test_ownership_panel_fills_absent_periods(spark):
 def test_jobs_match_reference_sql(spark, request, where, job, sql):
     base = request.getfixturevalue(where)
     assert_same(job(spark, base), duck(base, sql))
+
+
+def test_build_registry_matches_sql(spark, sf001):
+    from eventscope.operators import registry as reg
+    got = jobs.build_investor_registry(spark, sf001)
+    assert_same(got, duck(sf001, reg.BUILD_INVESTOR_REGISTRY_SQL))
+
+
+def test_registry_tags_are_disjoint(spark):
+    from eventscope.operators import registry as reg
+    df = spark.createDataFrame(
+        [(1, "a", "PE", "国有", "inv-国有-2019.xlsx"),
+         (2, "b", "PE", "国有", "inv-非国有-2019.xlsx"),
+         (3, "c", "VC", None, "inv-2019.xlsx"),
+         (4, "a", "PE", "国有", "inv-国有-2020.xlsx")],
+        "row_ord long, holder string, investor_type string, nature string, "
+        "source_file string")
+    got = {r.row_ord: r.registry for r in reg.build_registry(df).collect()}
+    assert got == {1: "state", 2: "non_state", 4: "state"}
