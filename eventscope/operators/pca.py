@@ -303,6 +303,10 @@ def component_scores(rows: DataFrame, fits: dict, ids: list[str],
             F.lit(j + 1).alias("component"),
             _linear(cols, a[:, j], b[j]).alias("score"))
             for j in range(f.k)])
+    if not exprs:
+        return rows.filter(F.lit(False)).select(
+            *ids, by, F.lit(None).cast("int").alias("component"),
+            F.lit(None).cast("double").alias("score"))
     scored = rows.filter(F.col(by).isin(list(exprs))).select(
         *ids, by, F.explode(_by_group(by, exprs)).alias("s"))
     return scored.select(*ids, by, F.col("s.component").cast("int")
@@ -323,8 +327,10 @@ def composite_scores(rows: DataFrame, fits: dict, ids: list[str],
         a, b = _standardised_terms(f, w)
         exprs[g] = _linear(list(f.moments.columns), a @ shares,
                            float(b @ shares))
-    return rows.filter(F.col(by).isin(list(exprs))).select(
-        *ids, by, *keep, _by_group(by, exprs).alias("composite"))
+    value = _by_group(by, exprs) if exprs else F.lit(None)
+    return rows.filter(F.col(by).isin(list(exprs)) if exprs else F.lit(False)
+                       ).select(*ids, by, *keep,
+                                value.cast("double").alias("composite"))
 
 
 def year_means(scores: DataFrame, date: str = "report_date",
