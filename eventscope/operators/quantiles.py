@@ -9,15 +9,17 @@ statistics floor(h) and floor(h) + 1, is found in three passes:
 2. per group and q: how many values fall below the bracket and inside it;
    a bracket that misses a target rank (possible only for small groups) is
    widened to the whole range;
-3. only the values inside each bracket are ranked, which is a small
-   fraction of the group (a few n / accuracy rows).
+3. an order statistic that equals a bracket end is read from the counts
+   at the ends; only the values strictly inside a bracket are ranked, which
+   is a small fraction of the group (a few n / accuracy rows) however many
+   values are tied, e.g. a third of the rows at zero.
 
 Only per-group parameters (groups x probabilities rows) are ever broadcast.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ACCURACY = 10000
@@ -53,31 +55,51 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     brackets = brackets.withColumn("r_lo", F.floor(h).cast("long")) \
         .withColumn("frac", h - F.floor(h)) \
         .withColumn("r_hi", F.least(F.col("r_lo") + 1, F.col("n") - 1))
-    # pass 2: counts below / inside each bracket
+    # pass 2: counts below, at and inside each bracket
     joined = vals.join(F.broadcast(brackets.select(*keys, "qi", "lo", "hi")),
                        keys, "inner")
     counts = joined.groupBy(*keys, "qi").agg(
         F.count_if(F.col("v") < F.col("lo")).alias("below"),
-        F.count_if(F.col("v") <= F.col("hi")).alias("upto"))
+        F.count_if(F.col("v") <= F.col("hi")).alias("upto"),
+        F.count_if(F.col("v") == F.col("lo")).alias("at_lo"),
+        F.count_if(F.col("v") == F.col("hi")).alias("at_hi"))
     b = brackets.join(counts, keys + ["qi"], "inner")
     ok = (F.col("below") <= F.col("r_lo")) & (F.col("upto") > F.col("r_hi"))
-    b = b.select(
-        *keys, "qi", "q", "r_lo", "r_hi", "frac",
-        F.when(ok, F.col("lo")).otherwise(F.lit(float("-inf"))).alias("lo"),
-        F.when(ok, F.col("hi")).otherwise(F.lit(float("inf"))).alias("hi"),
-        F.when(ok, F.col("below")).otherwise(F.lit(0)).alias("below"))
-    # pass 3: rank only the values inside the bracket
-    cand = vals.join(F.broadcast(b), keys, "inner").filter(
-        (F.col("v") >= F.col("lo")) & (F.col("v") <= F.col("hi")))
+
+    def direct(rank: str) -> Column:
+        # an order statistic tied with a bracket end needs no ranking
+        return (F.when(~F.col("ok"), F.lit(None).cast("double"))
+                .when(F.col(rank) < F.col("below") + F.col("at_lo"),
+                      F.col("lo"))
+                .when(F.col(rank) >= F.col("upto") - F.col("at_hi"),
+                      F.col("hi")))
+
+    b = b.withColumn("ok", ok).select(
+        *keys, "qi", "q", "r_lo", "r_hi", "frac", "ok", "lo", "hi",
+        F.when(F.col("ok"), F.col("below") + F.col("at_lo"))
+        .otherwise(F.lit(0)).alias("offset"),
+        direct("r_lo").alias("a_dir"), direct("r_hi").alias("b_dir"))
+    # pass 3: rank only the values strictly inside the bracket (or the whole
+    # group when the bracket missed, which happens only for small groups)
+    need = b.filter(F.col("a_dir").isNull() | F.col("b_dir").isNull()) \
+        .select(*keys, "qi", "ok", "lo", "hi", "offset", "r_lo", "r_hi")
+    cand = vals.join(F.broadcast(need), keys, "inner").filter(
+        ~F.col("ok") | ((F.col("v") > F.col("lo"))
+                        & (F.col("v") < F.col("hi"))))
     w = Window.partitionBy(*keys, "qi").orderBy("v")
     ranked = cand.withColumn(
-        "rank", F.col("below") + F.row_number().over(w) - 1)
+        "rank", F.col("offset") + F.row_number().over(w) - 1)
     picked = ranked.filter((F.col("rank") == F.col("r_lo"))
-                           | (F.col("rank") == F.col("r_hi")))
-    out = picked.groupBy(*keys, "qi").agg(
-        F.first("q").alias("q"), F.first("frac").alias("frac"),
-        F.max(F.when(F.col("rank") == F.col("r_lo"), F.col("v"))).alias("a"),
-        F.max(F.when(F.col("rank") == F.col("r_hi"), F.col("v"))).alias("b"))
+                           | (F.col("rank") == F.col("r_hi"))) \
+        .groupBy(*keys, "qi").agg(
+            F.max(F.when(F.col("rank") == F.col("r_lo"), F.col("v")))
+            .alias("a_win"),
+            F.max(F.when(F.col("rank") == F.col("r_hi"), F.col("v")))
+            .alias("b_win"))
+    out = b.join(picked, keys + ["qi"], "left").select(
+        *keys, "qi", "q", "frac",
+        F.coalesce("a_dir", "a_win").alias("a"),
+        F.coalesce("b_dir", "b_win").alias("b"))
     return out.select(
         *keys, "qi", "q",
         F.when(F.col("frac") == 0, F.col("a"))

@@ -29,13 +29,14 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     rng = np.random.default_rng(7)
     a = np.round(rng.standard_t(3, 4000), 3)  # heavy tails and ties
     b = rng.integers(0, 5, 300).astype(float)
+    z = np.concatenate([np.zeros(3000), rng.normal(size=6000)])  # 1/3 tied
     rows = [("a", float(v)) for v in a] + [("b", float(v)) for v in b] + [
-        ("c", 5.0), ("a", None)]
+        ("z", float(v)) for v in z] + [("c", 5.0), ("a", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
     got = {(r.g, r.qi): r.quantile for r in
            exact_quantiles(df, ["g"], "v", probs, accuracy).collect()}
-    for g, vals in [("a", a), ("b", b), ("c", np.array([5.0]))]:
+    for g, vals in [("a", a), ("b", b), ("z", z), ("c", np.array([5.0]))]:
         for i, q in enumerate(probs):
             assert abs(got[(g, i)] - np.quantile(vals, q)) < 1e-9, (g, q)
 
