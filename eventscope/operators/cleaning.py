@@ -110,8 +110,18 @@ def sorted_levels(df: DataFrame, col: str) -> list:
     Strings sort by code point (Spark compares UTF-8 bytes, which orders
     the same way); numbers numerically.
     """
-    return [r[0] for r in df.select(col).filter(F.col(col).isNotNull())
-            .distinct().orderBy(col).collect()]
+    return sorted_levels_of(df, [col])[col]
+
+
+def sorted_levels_of(df: DataFrame, cols: list[str]) -> dict[str, list]:
+    """Sorted distinct non-NULL levels of several columns in one job.
+
+    Each task keeps a set per column and the sets are merged, so the work
+    and the result are bounded by the level counts, not by the rows.
+    """
+    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(f"_l{i}")
+                   for i, c in enumerate(cols)]).first()
+    return {c: list(row[i]) for i, c in enumerate(cols)}
 
 
 def dummy_columns(col: str, levels: list, prefix: str) -> list:
