@@ -49,3 +49,24 @@ def read_table(spark: SparkSession, base_dir: str, name: str,
         df = df.select(*[F.col(c).cast("timestamp").alias(c) if c in ntz
                          else F.col(c) for c in df.columns])
     return df
+
+
+def scan_period_panel(spark: SparkSession, paths: dict[int, str],
+                      offset_col: str = "t") -> DataFrame:
+    """Read one dataset per event-time offset as a single long panel.
+
+    ``paths`` maps each offset (e.g. -1..3 years from the report date) to a
+    Parquet dataset holding that offset's rows.  The offset becomes a column
+    and the datasets are stacked by column name, columns missing from one of
+    them being NULL there.  Nothing is read on the driver: the result is one
+    plan over all the scans, so filters on the offset prune whole datasets.
+    """
+    if not paths:
+        raise ValueError("paths must name at least one offset")
+    parts = [nan_to_null(spark.read.parquet(path)).withColumn(
+        offset_col, F.lit(int(k)).cast("int"))
+        for k, path in sorted(paths.items())]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part, allowMissingColumns=True)
+    return out
