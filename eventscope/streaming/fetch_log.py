@@ -1,6 +1,7 @@
 """Latest fetch state per URL, maintained incrementally from the fetch log.
 
-The fetch log is read as a file stream.  A streaming aggregate keeps one
+The fetch log is read as a file stream (times without a zone are read as
+session-zone timestamps, as everywhere else).  A streaming aggregate keeps one
 state row per URL in Spark's state store; each micro-batch emits only the
 URLs it changed (update mode), and ``foreachBatch`` appends them, tagged
 with the batch id, to a change table.  The current state is the newest
@@ -41,7 +42,7 @@ def fetch_state(log: DataFrame) -> DataFrame:
              "ever_ok", "has_content")
 
 
-def stream_folder(spark: SparkSession, source: str, name: str = "fetch_log"
+def stream_folder(spark: SparkSession, source: str, name: str = "fetch_state"
                   ) -> str:
     """Checkpoint and change-table folder of one source, stable across runs
     so that a restart resumes the same stream."""
@@ -64,7 +65,8 @@ def run_fetch_state(spark: SparkSession, source_dir: str,
         .option("pathGlobFilter", file_glob) \
         .option("maxFilesPerTrigger", files_per_batch) \
         .parquet(source_dir) \
-        .select("url", "fetched_at", "status", "content")
+        .select("url", F.col("fetched_at").cast("timestamp")
+                .alias("fetched_at"), "status", "content")
     changes = f"{folder}/changes"
 
     def append(batch: DataFrame, batch_id: int) -> None:

@@ -57,4 +57,6 @@ def test_stream_equals_batch_on_tables(spark, sf001):
     run_fetch_state(spark, sf001, folder=state)
     batch = fetch_state(spark.read.parquet(
         os.path.join(sf001, "web_fetches.parquet"))).toPandas()
-    assert_same(current_state(spark, state), pd.DataFrame(batch))
+    got = current_state(spark, state)
+    assert dict(got.dtypes)["last_fetched_at"] == "timestamp"
+    assert_same(got, pd.DataFrame(batch))
