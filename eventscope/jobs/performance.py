@@ -75,6 +75,21 @@ def pca_scores(spark: SparkSession, base: str) -> DataFrame:
     return pca.component_scores(rows, _fits(spark, base, rows), ["event_id"])
 
 
+def pca_scores_rotated(spark: SparkSession, base: str) -> DataFrame:
+    """Per event and offset, its score on each varimax-rotated component
+    (weights R^-1 L_rot over population-standardised indicators)."""
+    rows = _rows(spark, base)
+    return pca.component_scores(rows, _fits(spark, base, rows), ["event_id"],
+                                rotated=True)
+
+
+def composite_score_rotated(spark: SparkSession, base: str) -> DataFrame:
+    """Per event and offset, the rotated-share weighted sum of its rotated
+    component scores, the composite the rotated variant of the study uses."""
+    return composite_score(spark, base, rotated=True).select(
+        "event_id", "t", "composite")
+
+
 def composite_score(spark: SparkSession, base: str,
                     rotated: bool = False) -> DataFrame:
     rows = _rows(spark, base)

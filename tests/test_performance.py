@@ -97,6 +97,28 @@ def test_varimax_laws(spark, sf001):
         assert (ro.sum(axis=0) > 0).all()
 
 
+def test_rotated_scores_follow_the_rotated_loadings(spark, sf001, panel):
+    ref = _by_t(panel)
+    vm = jobs.pca_varimax(spark, sf001).toPandas()
+    scores = jobs.pca_scores_rotated(spark, sf001).toPandas()
+    comp = jobs.composite_score_rotated(spark, sf001).toPandas()
+    for t, (g, x, r, vals, vecs) in ref.items():
+        v = vm[vm.t == t]
+        rot = v.pivot(index="variable", columns="component",
+                      values="loading").loc[INDICATORS].to_numpy()
+        shares = v.groupby("component").rotated_share.first().to_numpy()
+        z = (x - x.mean(axis=0)) / x.std(axis=0)
+        expect = z @ np.linalg.inv(r) @ rot
+        got = scores[scores.t == t].pivot(index="event_id",
+                                          columns="component", values="score")
+        got = got.loc[g.event_id.to_numpy()].to_numpy()
+        assert got.shape == expect.shape
+        assert np.allclose(got, expect, atol=1e-8)
+        c = comp[comp.t == t].set_index("event_id").composite
+        assert np.allclose(c.loc[g.event_id.to_numpy()].to_numpy(),
+                           expect @ shares, atol=1e-8)
+
+
 def test_varimax_hand_case():
     # Two clusters of indicators turned away from simple structure:
     # varimax must turn them back and never lower its criterion.
