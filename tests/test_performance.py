@@ -80,6 +80,31 @@ def test_variance_and_composite_match_numpy(spark, sf001, panel):
         assert abs(got.mean()) < 1e-9
 
 
+def test_retain_and_year_means_match_numpy(spark, sf001, panel):
+    ref = _by_t(panel)
+    kept = {r.t: r for r in jobs.pca_retain(spark, sf001).collect()}
+    assert set(kept) == set(ref)
+    scores = []
+    for t, (g, x, r, vals, vecs) in ref.items():
+        k = int((vals > 1).sum())
+        assert kept[t].k == k
+        assert abs(kept[t].retained_share
+                   - vals[:k].sum() / len(INDICATORS)) < 1e-9
+        lo = vecs[:, :k] * np.sqrt(vals[:k])
+        lo = lo * np.where(lo.sum(axis=0) < 0, -1, 1)
+        z = (x - x.mean(axis=0)) / x.std(axis=0)
+        comp = z @ np.linalg.inv(r) @ lo @ (vals[:k] / len(INDICATORS))
+        scores.append(pd.DataFrame({
+            "year": pd.to_datetime(g.report_date).dt.year.to_numpy(),
+            "c": comp}))
+    want = pd.concat(scores).groupby("year").c.agg(["mean", "size"])
+    got = jobs.year_mean_score(spark, sf001).toPandas().set_index("year")
+    assert sorted(got.index) == sorted(want.index)
+    assert (got.n.loc[want.index].to_numpy() == want["size"].to_numpy()).all()
+    assert np.allclose(got.mean_composite.loc[want.index].to_numpy(),
+                       want["mean"].to_numpy(), atol=1e-9)
+
+
 def test_varimax_laws(spark, sf001):
     vm = jobs.pca_varimax(spark, sf001).toPandas()
     com = jobs.pca_communalities(spark, sf001).toPandas()
