@@ -1,8 +1,9 @@
 """Parallel reading of spreadsheet workbooks (.xlsx).
 
 ``binaryFile`` lists the workbooks; each task opens its files (an .xlsx is a
-zip of XML parts) with the standard library and emits one row per sheet row,
-with the source file name and the row's position.  Files are independent,
+zip of XML parts) with the standard library, streams the sheet's XML and
+emits one row per sheet row, in Arrow batches, with the source file name and
+the row's position.  Files are independent,
 so the work spreads over as many tasks as there are files.
 
 A sheet is chosen by name or by 0-based position.  ``header_row`` skips
@@ -58,38 +59,69 @@ def _sheet_part(zf: zipfile.ZipFile, sheet) -> str | None:
     return None
 
 
-def read_sheet_rows(data: bytes, sheet=0) -> list[list[str | None]]:
-    """All rows of one sheet as lists of cell texts (None for empty)."""
+_ROW = f"{{{_NS['m']}}}row"
+_SHEET_DATA = f"{{{_NS['m']}}}sheetData"
+
+# Rows per Arrow batch emitted by a task.
+BATCH_ROWS = 10_000
+
+
+def _cell_value(c, shared: list[str]) -> str | None:
+    kind = c.get("t")
+    v = c.find("m:v", _NS)
+    if kind == "inlineStr":
+        return _text(c)
+    if v is None:
+        return None
+    if kind == "s":
+        return shared[int(v.text)]
+    return v.text
+
+
+def iter_sheet_rows(data: bytes, sheet=0):
+    """Rows of one sheet as lists of cell texts (None for empty), in order.
+
+    The sheet part is parsed as a stream and every row element is dropped
+    once read, so memory holds the shared strings and one row, not the
+    sheet.  Rows absent from the file (gaps in row numbers) come out empty.
+    """
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         part = _sheet_part(zf, sheet)
         if part is None:
-            return []
+            return
         shared = []
         if "xl/sharedStrings.xml" in zf.namelist():
             sst = ET.fromstring(zf.read("xl/sharedStrings.xml"))
             shared = [_text(si) for si in sst.findall("m:si", _NS)]
-        root = ET.fromstring(zf.read(part))
-    rows = []
-    for row in root.iter(f"{{{_NS['m']}}}row"):
-        cells = {}
-        for c in row.findall("m:c", _NS):
-            kind = c.get("t")
-            v = c.find("m:v", _NS)
-            if kind == "inlineStr":
-                value = _text(c)
-            elif v is None:
-                value = None
-            elif kind == "s":
-                value = shared[int(v.text)]
-            else:
-                value = v.text
-            cells[_column_index(c.get("r"))] = value
-        width = max(cells) + 1 if cells else 0
-        number = int(row.get("r")) - 1 if row.get("r") else len(rows)
-        while len(rows) < number:
-            rows.append([])
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+        next_row = 0
+        parent = None
+        with zf.open(part) as fh:
+            for event, elem in ET.iterparse(fh, events=("start", "end")):
+                if event == "start":
+                    if elem.tag == _SHEET_DATA:
+                        parent = elem
+                    continue
+                if elem.tag != _ROW:
+                    continue
+                cells = {_column_index(c.get("r")): _cell_value(c, shared)
+                         for c in elem.findall("m:c", _NS)}
+                number = (int(elem.get("r")) - 1 if elem.get("r")
+                          else next_row)
+                while next_row < number:
+                    yield []
+                    next_row += 1
+                width = max(cells) + 1 if cells else 0
+                yield [cells.get(i) for i in range(width)]
+                next_row += 1
+                if parent is not None:
+                    parent.remove(elem)
+                else:
+                    elem.clear()
+
+
+def read_sheet_rows(data: bytes, sheet=0) -> list[list[str | None]]:
+    """All rows of one sheet (for small sheets and tests)."""
+    return list(iter_sheet_rows(data, sheet))
 
 
 def scan_workbooks(spark: SparkSession, folder: str, columns: list[str],
@@ -106,29 +138,36 @@ def scan_workbooks(spark: SparkSession, folder: str, columns: list[str],
         .select("path", "content")
     files = files.repartition(max(1, files.rdd.getNumPartitions()), "path")
 
+    names = ["source_file", "row_ord"] + columns
+
+    def emit(name: str, first: int, body: list, pos: dict):
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name] * len(body), pa.string()),
+             pa.array(range(first, first + len(body)), pa.int64())]
+            + [pa.array([r[pos[c]] if c in pos and pos[c] < len(r) else None
+                         for r in body], pa.string()) for c in columns],
+            names)
+
     def parse(batches):
         for batch in batches:
             for path, data in zip(batch.column("path").to_pylist(),
                                   batch.column("content").to_pylist()):
-                rows = read_sheet_rows(data, sheet)
-                if len(rows) <= header_row:
-                    continue
-                header = rows[header_row]
-                pos = {name: i for i, name in enumerate(header)
-                       if name is not None}
-                body = rows[header_row + 1:]
                 name = path.rsplit("/", 1)[-1]
-                out = {"source_file": [name] * len(body),
-                       "row_ord": list(range(len(body)))}
-                for c in columns:
-                    i = pos.get(c)
-                    out[c] = [r[i] if i is not None and i < len(r) else None
-                              for r in body]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(out["source_file"], pa.string()),
-                     pa.array(out["row_ord"], pa.int64())]
-                    + [pa.array(out[c], pa.string()) for c in columns],
-                    ["source_file", "row_ord"] + columns)
+                pos, body, first = None, [], 0
+                for i, row in enumerate(iter_sheet_rows(data, sheet)):
+                    if i < header_row:
+                        continue
+                    if i == header_row:
+                        pos = {h: j for j, h in enumerate(row)
+                               if h is not None}
+                        continue
+                    body.append(row)
+                    if len(body) >= BATCH_ROWS:
+                        yield emit(name, first, body, pos)
+                        first += len(body)
+                        body = []
+                if pos is not None and (body or first == 0):
+                    yield emit(name, first, body, pos)
 
     schema = "source_file string, row_ord bigint, " + ", ".join(
         f"`{c}` string" for c in columns)
