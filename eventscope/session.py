@@ -12,6 +12,11 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # streaming state (one row per fetched URL) lives in RocksDB on local
+    # disk with bounded memory, and is checkpointed with the stream
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state."
+        "RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
