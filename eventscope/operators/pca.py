@@ -349,6 +349,7 @@ def demean_by_year(scores: DataFrame, date: str = "report_date",
     aggregated separately and broadcast back; a window partitioned by year
     would instead put each whole year into a single task.
     """
+    # one row per calendar year of the report dates: bounded by the calendar
     means = F.broadcast(year_means(scores, date, value).select(
         "year", f"mean_{value}"))
     return scores.withColumn("year", F.year(date)).join(means, "year", "left") \

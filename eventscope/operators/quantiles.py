@@ -14,7 +14,11 @@ statistics floor(h) and floor(h) + 1, is found in three passes:
    is a small fraction of the group (a few n / accuracy rows) however many
    values are tied, e.g. a third of the rows at zero.
 
-Only per-group parameters (groups x probabilities rows) are ever broadcast.
+Only per-group parameters (groups x probabilities rows) are ever broadcast,
+and only when the caller states that the groups are few (``few_groups``:
+keys such as variable names or cohorts, bounded by the request); otherwise
+they are joined by a shuffle, which AQE may still turn into a broadcast
+once it has measured them.
 """
 
 from __future__ import annotations
@@ -29,12 +33,14 @@ MARGIN = 3.0 / ACCURACY
 
 
 def exact_quantiles(df: DataFrame, keys: list[str], value: str,
-                    probs: list[float], accuracy: int = ACCURACY
-                    ) -> DataFrame:
+                    probs: list[float], accuracy: int = ACCURACY,
+                    few_groups: bool = True) -> DataFrame:
     """Rows (keys..., qi, q, quantile) for every group with a value.
 
-    ``df`` holds one value per row; NULL values are ignored.
+    ``df`` holds one value per row; NULL values are ignored.  Pass
+    ``few_groups=False`` when ``keys`` may have many distinct values.
     """
+    params = F.broadcast if few_groups else (lambda d: d)
     vals = df.select(*keys, F.col(value).cast("double").alias("v")) \
         .filter(F.col("v").isNotNull())
     margin = max(MARGIN, 3.0 / accuracy)
@@ -56,7 +62,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
         .withColumn("frac", h - F.floor(h)) \
         .withColumn("r_hi", F.least(F.col("r_lo") + 1, F.col("n") - 1))
     # pass 2: counts below, at and inside each bracket
-    joined = vals.join(F.broadcast(brackets.select(*keys, "qi", "lo", "hi")),
+    joined = vals.join(params(brackets.select(*keys, "qi", "lo", "hi")),
                        keys, "inner")
     counts = joined.groupBy(*keys, "qi").agg(
         F.count_if(F.col("v") < F.col("lo")).alias("below"),
@@ -83,7 +89,7 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str,
     # group when the bracket missed, which happens only for small groups)
     need = b.filter(F.col("a_dir").isNull() | F.col("b_dir").isNull()) \
         .select(*keys, "qi", "ok", "lo", "hi", "offset", "r_lo", "r_hi")
-    cand = vals.join(F.broadcast(need), keys, "inner").filter(
+    cand = vals.join(params(need), keys, "inner").filter(
         ~F.col("ok") | ((F.col("v") > F.col("lo"))
                         & (F.col("v") < F.col("hi"))))
     w = Window.partitionBy(*keys, "qi").orderBy("v")

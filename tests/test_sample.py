@@ -24,8 +24,9 @@ def test_percentiles_and_std_hand_case(spark):
     assert sum(r.x is None for r in w) == 1
 
 
-@pytest.mark.parametrize("accuracy", [50, 10000])
-def test_exact_quantiles_match_numpy(spark, accuracy):
+@pytest.mark.parametrize("accuracy,few_groups",
+                         [(50, True), (10000, True), (50, False)])
+def test_exact_quantiles_match_numpy(spark, accuracy, few_groups):
     rng = np.random.default_rng(7)
     a = np.round(rng.standard_t(3, 4000), 3)  # heavy tails and ties
     b = rng.integers(0, 5, 300).astype(float)
@@ -35,7 +36,8 @@ def test_exact_quantiles_match_numpy(spark, accuracy):
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     probs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
     got = {(r.g, r.qi): r.quantile for r in
-           exact_quantiles(df, ["g"], "v", probs, accuracy).collect()}
+           exact_quantiles(df, ["g"], "v", probs, accuracy,
+                           few_groups).collect()}
     for g, vals in [("a", a), ("b", b), ("z", z), ("c", np.array([5.0]))]:
         for i, q in enumerate(probs):
             assert abs(got[(g, i)] - np.quantile(vals, q)) < 1e-9, (g, q)
