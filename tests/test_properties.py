@@ -80,3 +80,39 @@ def test_residuals_are_orthogonal_to_the_design(spark, n, parts, seed,
     e = y - x @ fit.solution.beta
     assert np.allclose(x.T @ e, 0, atol=1e-7 * n)
     assert fit.solution.n == n
+
+
+@SETTINGS
+@given(n=st.integers(30, 80), parts=st.integers(1, 6),
+       seed=st.integers(0, 2 ** 16), levels=st.integers(2, 4))
+def test_white_statistic_equals_the_direct_auxiliary_fit(spark, n, parts,
+                                                         seed, levels):
+    rng = np.random.default_rng(seed)
+    x1 = rng.normal(size=n)
+    g = rng.integers(0, levels, n).astype(float)
+    y = x1 + g + rng.normal(size=n) * (1 + np.abs(x1))
+    y2 = -x1 + rng.normal(size=n)
+    y2[rng.random(n) < 0.2] = np.nan      # outcomes missing on other rows
+    pdf = pd.DataFrame({"x1": x1, "g": g, "y": y, "y2": y2})
+    df = spark.createDataFrame(
+        pdf.astype(object).where(pdf.notna(), None),
+        "x1 double, g double, y double, y2 double").repartition(parts)
+    lv = sorted(set(g))
+    terms = ([rg.const_term()] + rg.continuous_terms(["x1"])
+             + rg.dummy_terms("g", lv))
+    fits = rg.fit_ols(df, ["y", "y2"], terms)
+    got = {(r.test, r.outcome): r for r in
+           rg.heteroskedasticity_tests(spark, df, fits, terms).collect()}
+    x_all = np.column_stack([np.ones(n), x1] + [(g == v).astype(float)
+                                               for v in lv[:-1]])
+    for out, vals in (("y", y), ("y2", y2)):
+        keep = np.isfinite(vals)
+        x, yy = x_all[keep], vals[keep]
+        e = yy - x @ (np.linalg.pinv(x) @ yy)
+        prods = np.column_stack([x[:, i] * x[:, j] for i in range(x.shape[1])
+                                 for j in range(i, x.shape[1])])
+        for name, aux in (("white", prods), ("breusch_pagan", x)):
+            e2 = e ** 2
+            fit = aux @ (np.linalg.pinv(aux) @ e2)
+            r2 = 1 - np.sum((e2 - fit) ** 2) / np.sum((e2 - e2.mean()) ** 2)
+            assert abs(got[(name, out)].lm - keep.sum() * r2) < 1e-6
