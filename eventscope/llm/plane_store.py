@@ -175,15 +175,18 @@ def _chunks(batches):
         yield close()
 
 
-def write_store(spark: SparkSession, tokens: DataFrame, path: str) -> str:
-    """Write ``(doc_id, ids binary)`` rows as a store at the new ``path``.
+def write_store(spark: SparkSession, docs: DataFrame, tokenizer,
+                path: str) -> str:
+    """Tokenize ``docs(doc_id, text)`` into a store at the new ``path``.
 
-    Rows without doc_id come first; rows that repeat a doc_id follow each
-    other.  An empty table gives an empty store.
+    Texts are put in order before they are tokenized, since finding the ranges
+    reads the rows once more.  Rows without doc_id come first; rows that repeat
+    a doc_id follow each other.  An empty table gives an empty store.
     """
-    ordered = tokens.repartitionByRange("doc_id").sortWithinPartitions(
-        "doc_id", "ids")
-    ordered.mapInArrow(_chunks, CHUNK_SCHEMA).write.parquet(f"{path}/chunks")
+    ordered = docs.select("doc_id", "text").repartitionByRange(
+        "doc_id").sortWithinPartitions("doc_id", "text")
+    tokenize(ordered, tokenizer).mapInArrow(_chunks, CHUNK_SCHEMA).write \
+        .parquet(f"{path}/chunks")
     chunks = spark.read.parquet(f"{path}/chunks").select(
         "part", "chunk", "n_ids")
     # ids before each partition: one number per partition reaches the driver
@@ -227,7 +230,7 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def store_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokenize ``documents`` into a store and describe what it holds."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    path = write_store(spark, tokenize(docs, load_tokenizer(spark)),
+    path = write_store(spark, docs, load_tokenizer(spark),
                        f"{output_dir(spark)}/token_planes/{run_id()}")
     return read_store(spark, path).select(
         "doc_id", "start",
