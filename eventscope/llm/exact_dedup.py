@@ -52,8 +52,9 @@ def split_directory(entries: DataFrame, bucket_entries: int = BUCKET_ENTRIES,
         f"shiftright(address_range, {max_depth} - depth)").alias("prefix")
     fits = levels.groupBy("depth", prefix).agg(F.sum("n").alias("n")).filter(
         (F.col("n") <= bucket_entries) | (F.col("depth") == max_depth))
+    # fewer than 2 ** (max_depth + 1) buckets are left, so they fit a broadcast
     return levels.select("address_range", "depth", prefix).join(
-        fits, ["depth", "prefix"]).groupBy("address_range").agg(
+        F.broadcast(fits), ["depth", "prefix"]).groupBy("address_range").agg(
         F.min(F.struct("depth", "prefix")).alias("b")).select(
         "address_range", F.col("b.depth").alias("depth"),
         F.format_string("%02d-%04d", "b.depth", "b.prefix").alias("bucket"))
