@@ -15,7 +15,9 @@ coordinates counted; those that pass are compared on their full sets.
 What is wanted are connected groups, not pairs.  Each list therefore links its
 members to one of them, in a few passes with other centres each time, and only
 members that still lie in different groups are then paired with each other.  A
-list of many near copies so costs a few comparisons per member.
+list of many near copies so costs a few comparisons per member.  Agreeing
+coordinates are counted on the lowest byte of each, which can only let more
+pairs through.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ COORDINATES = 64
 MATCHES = 38
 PERCENT = 80
 # Counters that estimate how frequent a coordinate-value pair is.
-COUNTERS = 1 << 18
+COUNTERS = 1 << 20
 # Passes with one centre per list before all remaining pairs are compared.
 MAX_PASSES = 6
 
@@ -70,22 +72,26 @@ def _postings(packed: bytes) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, signature)`` per document.
+    """``(doc_id, n_shingles, set_key, signature, low_bytes)`` per document.
 
-    ``set_key`` is a 128-bit digest of the shingle set.
+    ``set_key`` is a 128-bit digest of the shingle set, ``low_bytes`` holds the
+    lowest byte of every coordinate of the signature.
     """
     def start():
         def work(doc_ids, texts):
             sets = _shingle_sets(texts, shingle_words)
+            found = [_signature(s) for s in sets]
             yield {"doc_id": doc_ids, "n_shingles": [len(s) for s in sets],
                    "set_key": [np.array([s.sum(), mixed(s).sum()], np.uint64)
                                .tobytes() for s in sets],
-                   "signature": [_signature(s).tobytes() for s in sets]}
+                   "signature": [s.tobytes() for s in found],
+                   "low_bytes": [s.astype(np.uint8).tobytes()
+                                 for s in found]}
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
                       "doc_id long, n_shingles long, set_key binary, "
-                      "signature binary")
+                      "signature binary, low_bytes binary")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -150,8 +156,8 @@ def inverted_lists(spark: SparkSession, classes: DataFrame) -> DataFrame:
 
 @F.pandas_udf(T.IntegerType())
 def _agreeing(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Number of coordinates on which two signatures agree."""
-    a, b = (np.frombuffer(b"".join(side), np.uint32).reshape(-1, COORDINATES)
+    """Number of coordinates whose lowest bytes agree."""
+    a, b = (np.frombuffer(b"".join(side), np.uint8).reshape(-1, COORDINATES)
             for side in (left, right))
     return pd.Series((a == b).sum(axis=1))
 
@@ -174,11 +180,23 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 
 def links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
-          sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    met = _with_both(pairs.distinct(), classes, "signature").filter(
-        _agreeing("signature_a", "signature_b") >= MATCHES).select("a", "b")
-    met = save_table(spark, met, "near_candidates")
+          docs: DataFrame, shingle_words: int, best_only: bool) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough.
+
+    With ``best_only``, each ``a`` is compared with just the ``b`` that agrees
+    with it on most coordinates.
+    """
+    met = _with_both(pairs.distinct(), classes, "low_bytes").select(
+        "a", "b", _agreeing("low_bytes_a", "low_bytes_b").alias("n")).filter(
+        F.col("n") >= MATCHES)
+    if best_only:
+        met = met.groupBy("a").agg(
+            F.max_by("b", F.struct("n", "b")).alias("b"))
+    met = save_table(spark, met.select("a", "b"), "near_candidates")
+    wanted = save_table(spark, met.select(F.col("a").alias("doc_id")).union(
+        met.select("b")).distinct(), "near_wanted")
+    sets = save_table(spark, shingle_sets(docs.select("doc_id", "text").join(
+        wanted, "doc_id", "left_semi"), shingle_words), "near_sets")
     both = _with_both(met, sets, "shingles").withColumn(
         "common", _common("shingles_a", "shingles_b"))
     union = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 8 \
@@ -213,7 +231,7 @@ def connected(spark: SparkSession, edges: DataFrame) -> DataFrame:
 
 
 def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
-               sets: DataFrame) -> DataFrame:
+               docs: DataFrame, shingle_words: int) -> DataFrame:
     """Connect the classes that meet in a list: ``(doc_id, component)``."""
     groups = save_table(spark, lists.select(
         "doc_id", F.col("doc_id").alias("component")).distinct(),
@@ -232,7 +250,7 @@ def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
             F.sum("members")).first()
         if not size:
             break
-        last = seed == MAX_PASSES or across <= 4 * size
+        last = seed == MAX_PASSES or seed > 0 and across <= 4 * size
         if last:
             left, right = open_lists.alias("x"), open_lists.alias("y")
             pairs = left.join(right, "key").filter(
@@ -244,9 +262,9 @@ def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
                 F.xxhash64(F.lit(seed), "doc_id")).alias("centre"))
             pairs = open_lists.join(centres, "key").filter(
                 "component != centre.component").select(
-                F.least("doc_id", "centre.doc_id").alias("a"),
-                F.greatest("doc_id", "centre.doc_id").alias("b"))
-        found = links(spark, pairs, classes, sets)
+                F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+        found = links(spark, pairs, classes, docs, shingle_words,
+                      best_only=not last)
         for side in "ab":
             found = found.join(groups.select(
                 F.col("doc_id").alias(side),
@@ -288,11 +306,7 @@ def find_groups(spark: SparkSession, docs: DataFrame,
         equal.select("doc_id", "set_key"), ["doc_id", "set_key"])
         .dropDuplicates(["doc_id", "set_key"]), "near_class_signatures")
     lists = inverted_lists(spark, classes)
-    listed = lists.select("doc_id").distinct()
-    sets = save_table(spark, shingle_sets(
-        docs.select("doc_id", "text").join(listed, "doc_id", "left_semi"),
-        shingle_words), "near_sets")
-    groups = link_lists(spark, lists, classes, sets)
+    groups = link_lists(spark, lists, classes, docs, shingle_words)
     linked = equal.join(groups, "doc_id", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component"),
         (F.coalesce("component", "doc_id") != F.col("doc_id")).alias("moved"),
