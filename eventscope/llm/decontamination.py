@@ -10,7 +10,7 @@ exact similarity of the two sequences' five-word shingles, weighted by how
 often each occurs.
 
 Windows that cannot pass this check are not fingerprinted: one needs enough
-shingles that occur in some item, which a fixed-size bitmap tells.
+shingles that occur in items of its size, which a fixed-size bitmap tells.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventscope.llm.arrow_tasks import map_slices
-from eventscope.llm.shingles import shingle_hashes, word_hashes
+from eventscope.llm.shingles import STEP, shingle_hashes, word_hashes
 from eventscope.sources.sinks import save_table
 from eventscope.sources.tables import table_path
 
@@ -75,42 +75,58 @@ def item_table(benchmark: DataFrame) -> DataFrame:
         "item_id string, n_words int, fingerprint long, shingles binary")
 
 
+def _slots(shingles: np.ndarray, size: int = 0) -> np.ndarray:
+    """Bitmap slots of shingles, as those of items of ``size`` words or any."""
+    return ((shingles + np.uint64(size) * STEP) >> np.uint64(40)).astype(
+        np.int64) % BITMAP_BITS
+
+
 def _bitmap(items: DataFrame) -> np.ndarray:
-    """Which hash slots hold a shingle of some item, as packed bits."""
+    """Which slots hold a shingle of some item, as packed bits."""
     def start():
-        def work(packed):
-            slots = np.frombuffer(b"".join(packed), np.uint64) \
-                % np.uint64(BITMAP_BITS)
-            yield {"slot": np.unique(slots).astype(np.int64).tolist()}
+        def work(sizes, packed):
+            slots = [_slots(np.frombuffer(p, np.uint64), key)
+                     for size, p in zip(sizes, packed) for key in (0, size)]
+            yield {"slot": np.unique(np.concatenate(slots)).tolist()}
         return work
 
-    slots = map_slices(items.select("shingles"), start, "slot int").distinct()
+    slots = map_slices(items.select("n_words", "shingles"), start,
+                       "slot int").distinct()
     used = np.zeros(BITMAP_BITS, bool)
     used[slots.toPandas()["slot"].to_numpy(np.int64)] = True
     return np.packbits(used)
 
 
+def _known(slots: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    return (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1
+
+
 def _windows(words: np.ndarray, sizes: list[int], bitmap: np.ndarray):
-    """Windows of the given sizes that hold enough known shingles."""
-    if not len(words):
-        return
+    """Windows of the given sizes that hold enough shingles of such items."""
     shingles = shingle_hashes(words, SHINGLE_WORDS)
-    slots = (shingles % np.uint64(BITMAP_BITS)).astype(np.int64)
-    known = (bitmap[slots >> 3] >> (7 - (slots & 7)).astype(np.uint8)) & 1
-    if len(words) >= SHINGLE_WORDS and not known.any():
-        return
-    seen = np.concatenate([[0], np.cumsum(known, dtype=np.int64)])
-    votes = np.concatenate([np.zeros((1, 64), np.int32),
-                            np.cumsum(_votes(words), axis=0, dtype=np.int32)])
+    places = np.flatnonzero(_known(_slots(shingles), bitmap))
+    votes = None
     for size in sizes:
         runs = size - SHINGLE_WORDS + 1
         if size > len(words):
             continue
         if runs > 0:
+            own = places[_known(_slots(shingles[places], size), bitmap) > 0]
+            if len(own) < MIN_SIMILARITY * runs:
+                continue
+            seen = np.zeros(len(shingles) + 1, np.int64)
+            seen[own + 1] = 1
+            seen = np.cumsum(seen)
             starts = np.flatnonzero(
                 seen[runs:] - seen[:-runs] >= MIN_SIMILARITY * runs)
         else:  # an item shorter than a shingle must match whole
-            starts = np.arange(len(words) - size + 1)
+            starts = np.flatnonzero(_known(_slots(
+                shingle_hashes(words, size), size), bitmap))
+        if not len(starts):
+            continue
+        if votes is None:
+            votes = np.zeros((len(words) + 1, 64), np.int32)
+            np.cumsum(_votes(words), axis=0, out=votes[1:])
         prints = _fingerprints(votes[starts + size] - votes[starts])
         for at, fingerprint in zip(starts.tolist(), prints.tolist()):
             yield at, size, fingerprint, shingle_hashes(
