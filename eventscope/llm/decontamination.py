@@ -93,7 +93,7 @@ def _bitmap(items: DataFrame) -> np.ndarray:
     slots = map_slices(items.select("n_words", "shingles"), start,
                        "slot int").distinct()
     used = np.zeros(BITMAP_BITS, bool)
-    used[slots.toPandas()["slot"].to_numpy(np.int64)] = True
+    used[slots.toArrow()["slot"].to_numpy()] = True
     return np.packbits(used)
 
 

@@ -37,7 +37,7 @@ COORDINATES = 64
 MATCHES = 38
 PERCENT = 80
 # Counters that estimate how frequent a coordinate-value pair is.
-COUNTERS = 1 << 20
+COUNTERS = 1 << 19
 # Passes with one centre per list before all remaining pairs are compared.
 MAX_PASSES = 6
 
@@ -119,9 +119,9 @@ def _frequencies(classes: DataFrame) -> np.ndarray:
 
     rows = map_slices(classes.select("signature"), start,
                       "counter int, n long").groupBy("counter").agg(
-        F.sum("n").alias("n")).toPandas()  # at most COUNTERS rows
+        F.sum("n").alias("n")).toArrow()  # at most COUNTERS rows
     frequencies = np.zeros(COUNTERS, np.int64)
-    frequencies[rows["counter"].to_numpy(np.int64)] = rows["n"]
+    frequencies[rows["counter"].to_numpy()] = rows["n"].to_numpy()
     return frequencies
 
 
