@@ -37,11 +37,16 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str,
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray,
                  ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
-    """Weights of a ridge-penalised logistic model, the intercept last."""
+    """Weights of a ridge-penalised logistic model, the intercept last.
+
+    Without rows the model gives every text probability 0.
+    """
+    if not len(labels):
+        return np.array([0.0] * features.shape[1] + [-np.inf])
     design = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(design.shape[1])
     penalty = ridge * len(design) * np.eye(len(weights))
-    penalty[-1, -1] = 1e-9
+    penalty[-1, -1] = 1e-3
     for _ in range(steps):
         fitted = probability(features, weights)
         slope = design.T @ (fitted - labels) + penalty @ weights
@@ -55,5 +60,5 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray,
 
 def probability(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Probability of label 1 under the weights of ``fit_logistic``."""
-    level = np.clip(features @ weights[:-1] + weights[-1], -30, 30)
+    level = np.maximum(features @ weights[:-1] + weights[-1], -700)
     return 1 / (1 + np.exp(-level))
