@@ -50,3 +50,10 @@ def approx_describe_pay(spark: SparkSession, base: str) -> DataFrame:
 def trim_footer(spark: SparkSession, base: str) -> DataFrame:
     """The executive-pay sheet without a trailing attribution footer."""
     return gov.trim_footer(read_table(spark, base, "exec_pay"), "exec_name")
+
+
+def related_party_total(spark: SparkSession, base: str) -> DataFrame:
+    """Governance rows with their firm-period's related-party total."""
+    return gov.related_party_total(
+        read_table(spark, base, "governance_base"),
+        read_table(spark, base, "related_party"))

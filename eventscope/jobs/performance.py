@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventscope.operators import cleaning as cl
 from eventscope.operators import pca
+from eventscope.operators.describe import describe
 from eventscope.operators.moments import grouped_moments
 from eventscope.plans.presets import INDICATORS
 from eventscope.sources.tables import read_table
@@ -66,6 +67,18 @@ def pca_score_coefficients(spark: SparkSession, base: str) -> DataFrame:
     return pca.coefficient_table(spark, _fits(spark, base))
 
 
+def rotated_score_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """Loading and score weight of each indicator on the rotated components."""
+    return pca.coefficient_table(spark, _fits(spark, base), rotated=True)
+
+
+def describe_indicators(spark: SparkSession, base: str) -> DataFrame:
+    """Descriptive statistics per offset of the rows that are scored."""
+    return describe(_rows(spark, base), INDICATORS, by=["t"]).select(
+        "t", "variable", "count", "mean", "std", "min", "p25", "p50", "p75",
+        "max")
+
+
 def pca_varimax(spark: SparkSession, base: str) -> DataFrame:
     return pca.varimax_table(spark, _fits(spark, base))
 

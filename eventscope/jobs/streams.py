@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from eventscope.sources.tables import table_path
 from eventscope.streaming.fetch_log import current_state, run_fetch_state
 
 
 def fetch_log_stream(spark: SparkSession, base: str) -> DataFrame:
     """Latest fetch state per URL, brought up to date from the log stream."""
-    folder = run_fetch_state(spark, base.rstrip("/"))
+    folder = run_fetch_state(spark, table_path(base, "web_fetches"))
     return current_state(spark, folder)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventscope.operators.common import bounded_broadcast
 from eventscope.operators.quantiles import column_quantiles
 
 # Label given to folded rare categories ("other").
@@ -89,7 +88,7 @@ def collapse_rare(df: DataFrame, col: str, max_count: int = 1,
     target = out or col
     counts = (df.filter(F.col(col).isNotNull()).groupBy(col)
               .agg(F.count("*").alias("_n")))
-    rare = bounded_broadcast(counts.filter(F.col("_n") <= max_count)
+    rare = (counts.filter(F.col("_n") <= max_count)
                              .select(col, F.lit(True).alias("_rare")))
     j = df.join(rare, col, "left")
     lab = F.when(F.col("_rare"), F.lit(other)).otherwise(F.col(col))

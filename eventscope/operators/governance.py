@@ -165,10 +165,14 @@ def group_sum(df: DataFrame, keys, col: str) -> DataFrame:
 
 def related_party_total(base: DataFrame, related: DataFrame,
                         amount: str = "amount") -> DataFrame:
-    """Per firm-period total related-party amount; 0 when there is none."""
+    """Per firm-period total related-party amount; 0 when there is none.
+
+    Unknown amounts add nothing, so a firm-period with no known one gets 0.
+    """
     b = keyed(base)
-    totals = group_sum(keyed(related.select("stock_code", "report_date",
-                                            amount)), KEYS, amount)
+    known = related.select("stock_code", "report_date", amount).filter(
+        F.col(amount).isNotNull())
+    totals = group_sum(keyed(known), KEYS, amount)
     return enrich(b, totals, KEYS, {amount: 0.0})
 
 

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventscope.functions.columns import row_sum, safe_ratio
-from eventscope.operators.common import bounded_broadcast
 
 # Registry types that count as a PE investor: PE, VC and strategic investor.
 PE_TYPES = ("PE", "VC", "战略投资者")
@@ -64,8 +63,8 @@ def distinct_top_rows(top: DataFrame) -> DataFrame:
 
 
 def _tag_slots(top: DataFrame, registry: DataFrame) -> DataFrame:
-    pe = bounded_broadcast(pe_registry(registry).select(
-        "holder", "investor_type", "nature", "state"))
+    pe = pe_registry(registry).select(
+        "holder", "investor_type", "nature", "state")
     slots = unpivot_slots(distinct_top_rows(top))
     return slots.join(pe, "holder", "left").withColumn(
         "is_pe", F.col("investor_type").isNotNull())
@@ -73,8 +72,8 @@ def _tag_slots(top: DataFrame, registry: DataFrame) -> DataFrame:
 
 def matched_holder_slots(top: DataFrame, registry: DataFrame) -> DataFrame:
     """Top-ten slots held by PE investors, with the investor's type/nature."""
-    pe = bounded_broadcast(pe_registry(registry).select(
-        "holder", "investor_type", "nature"))
+    pe = pe_registry(registry).select(
+        "holder", "investor_type", "nature")
     slots = unpivot_slots(distinct_top_rows(top))
     return slots.join(pe, "holder", "inner").select(
         "event_id", "t", "slot", "holder", "stake", "investor_type", "nature")

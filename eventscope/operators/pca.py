@@ -124,9 +124,9 @@ class PcaFit:
     eigenvalues: np.ndarray
     k: int
     loadings: np.ndarray
-    weights: np.ndarray | None
+    weights: np.ndarray
     rotated: np.ndarray
-    rotated_weights: np.ndarray | None
+    rotated_weights: np.ndarray
 
     @property
     def p(self) -> int:
@@ -153,17 +153,26 @@ def fit_pca(m: Moments, threshold: float = EIGEN_THRESHOLD) -> PcaFit:
     k = int(np.sum(vals > threshold))
     lk = fix_signs(vecs[:, :k] * np.sqrt(np.clip(vals[:k], 0, None)))
     rot = fix_signs(varimax(lk))
-    inv = _inverse(r)
-    return PcaFit(m, vals, k, lk, None if inv is None else inv @ lk, rot,
-                  None if inv is None else inv @ rot)
+    # L / lambda solves R W = L without an inverse, also where R is singular
+    weights = lk / vals[:k]
+    return PcaFit(m, vals, k, lk, weights, rot, weights @ (weights.T @ rot))
 
 
 def fit_by_group(rows: DataFrame, cols: list[str], by: str = "t",
                  threshold: float = EIGEN_THRESHOLD) -> dict:
-    """One fit per value of ``by`` over already complete rows."""
-    return {key[0]: fit_pca(m, threshold)
-            for key, m in grouped_moments(rows, cols, [by]).items()
-            if m.n >= 2}
+    """One fit per value of ``by`` over already complete rows.
+
+    A group with a single row or a constant column cannot be fitted; the error
+    names all such groups, so none is left out unnoticed.
+    """
+    moments = {key[0]: m for key, m in
+               grouped_moments(rows, cols, [by]).items()}
+    unfit = sorted(g for g, m in moments.items()
+                   if m.n < 2 or not np.all(m.std > 0))
+    if unfit:
+        raise ValueError("a single complete row or a constant column rules "
+                         f"out a fit for {by} = {', '.join(map(str, unfit))}")
+    return {g: fit_pca(m, threshold) for g, m in moments.items()}
 
 
 def require_components(fits: dict, by: str = "t") -> None:
@@ -226,10 +235,6 @@ def communality_table(spark, fits: dict, by: str = "t") -> DataFrame:
         rows, f"{by} int, variable string, initial double, extracted double")
 
 
-def _num(v) -> float | None:
-    return None if v is None or not np.isfinite(v) else float(v)
-
-
 def coefficient_table(spark, fits: dict, by: str = "t",
                       rotated: bool = False) -> DataFrame:
     """Loading and score weight per group, variable and component."""
@@ -241,7 +246,7 @@ def coefficient_table(spark, fits: dict, by: str = "t",
         for i, c in enumerate(f.moments.columns):
             for j in range(f.k):
                 rows.append((g, c, j + 1, float(lo[i, j]),
-                             None if w is None else _num(w[i, j])))
+                             float(w[i, j])))
     return _spark(spark).createDataFrame(
         rows, f"{by} int, variable string, component int, loading double, "
               "weight double")
@@ -295,8 +300,6 @@ def component_scores(rows: DataFrame, fits: dict, ids: list[str],
     exprs = {}
     for g, f in fits.items():
         w = f.rotated_weights if rotated else f.weights
-        if w is None:
-            continue
         a, b = _standardised_terms(f, w)
         cols = list(f.moments.columns)
         exprs[g] = F.array(*[F.struct(
@@ -304,10 +307,9 @@ def component_scores(rows: DataFrame, fits: dict, ids: list[str],
             _linear(cols, a[:, j], b[j]).alias("score"))
             for j in range(f.k)])
     if not exprs:
-        return rows.filter(F.lit(False)).select(
-            *ids, by, F.lit(None).cast("int").alias("component"),
-            F.lit(None).cast("double").alias("score"))
-    scored = rows.filter(F.col(by).isin(list(exprs))).select(
+        exprs = {None: F.array().cast("array<struct<component:int,"
+                                      "score:double>>")}
+    scored = rows.select(
         *ids, by, F.explode(_by_group(by, exprs)).alias("s"))
     return scored.select(*ids, by, F.col("s.component").cast("int")
                          .alias("component"), F.col("s.score"))
@@ -321,16 +323,12 @@ def composite_scores(rows: DataFrame, fits: dict, ids: list[str],
     exprs = {}
     for g, f in fits.items():
         w = f.rotated_weights if rotated else f.weights
-        if w is None:
-            continue
         shares = (f.rotated_shares if rotated else f.shares)[:f.k]
         a, b = _standardised_terms(f, w)
         exprs[g] = _linear(list(f.moments.columns), a @ shares,
                            float(b @ shares))
-    value = _by_group(by, exprs) if exprs else F.lit(None)
-    return rows.filter(F.col(by).isin(list(exprs)) if exprs else F.lit(False)
-                       ).select(*ids, by, *keep,
-                                value.cast("double").alias("composite"))
+    return rows.select(*ids, by, *keep, _by_group(by, exprs).cast("double")
+                       .alias("composite"))
 
 
 def year_means(scores: DataFrame, date: str = "report_date",

@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from eventscope.functions.columns import (
     quarter_end, quarter_ends_between, split_holders, years_between)
-from eventscope.operators.common import bounded_broadcast
 from eventscope.operators.ownership import (
     distinct_top_rows, pe_registry, unpivot_slots)
 
@@ -48,7 +47,7 @@ def snapshot_holders(snapshots: DataFrame) -> DataFrame:
 
 
 def _pe_names(registry: DataFrame) -> DataFrame:
-    return bounded_broadcast(pe_registry(registry).select("holder"))
+    return pe_registry(registry).select("holder")
 
 
 def pe_appearances(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def events_with_investor(events: DataFrame, snapshots: DataFrame,
 
 def quarter_calendar(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Every quarter end from the listing quarter to the report date."""
-    lst = bounded_broadcast(listings.select("stock_code", "ipo_date"))
+    lst = listings.select("stock_code", "ipo_date")
     return (events.join(lst, "stock_code", "inner")
             .filter(F.col("ipo_date").isNotNull()
                     & F.col("report_date").isNotNull())
@@ -92,7 +91,7 @@ def quarter_calendar(events: DataFrame, listings: DataFrame) -> DataFrame:
 def _gated_events(events, snapshots, listings, registry, appearances):
     """Gated events with their listing quarter end (events w/o listing drop)."""
     gated = events_with_investor(events, snapshots, registry, appearances)
-    lst = bounded_broadcast(listing_quarters(listings))
+    lst = listing_quarters(listings)
     return (gated.join(lst, "stock_code", "inner")
             .filter(F.col("ipo_quarter_end").isNotNull()))
 
@@ -199,7 +198,7 @@ def tenure_table(events: DataFrame, listings: DataFrame, spells: DataFrame,
         F.sum("b_ipo").cast("long").alias("b_ipo_num"))
     cur = current.groupBy("event_id").agg(
         F.min("start").alias("first_entry"), F.avg("years").alias("mean_years"))
-    lst = bounded_broadcast(listing_quarters(listings))
+    lst = listing_quarters(listings)
     return (events.select("event_id", "stock_code", "latest_disclosure")
             .join(lst, "stock_code", "left")
             .join(counts, "event_id", "left")
@@ -226,8 +225,8 @@ def drop_empty_columns(df: DataFrame, keep=("event_id",)) -> DataFrame:
 
 def validate_events(events: DataFrame, listings: DataFrame) -> DataFrame:
     """Attach the first failing check (or NULL) and ``valid`` to each event."""
-    lst = bounded_broadcast(listings.select(
-        "stock_code", "ipo_date", F.lit(True).alias("listed")))
+    lst = listings.select(
+        "stock_code", "ipo_date", F.lit(True).alias("listed"))
     j = events.join(lst, "stock_code", "left")
     reason = (F.when(F.col("listed").isNull(), "no_listing")
               .when(F.col("report_date").isNull(), "no_report_date")

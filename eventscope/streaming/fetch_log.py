@@ -51,20 +51,23 @@ def stream_folder(spark: SparkSession, source: str, name: str = "fetch_state"
 
 
 def run_fetch_state(spark: SparkSession, source_dir: str,
-                    file_glob: str = "web_fetches*.parquet",
+                    file_glob: str = "*.parquet",
                     files_per_batch: int = 100,
                     folder: str | None = None) -> str:
     """Process every file available now, then stop; returns the folder.
 
+    ``source_dir`` is the log table: a folder of part files or a single file.
+
     Calling it again later picks up only files that arrived in between.
     """
     folder = folder or stream_folder(spark, f"{source_dir}/{file_glob}")
     schema = spark.read.option("pathGlobFilter", file_glob) \
         .parquet(source_dir).schema
+    # a file stream takes a single file only where the path is a pattern
     log = spark.readStream.schema(schema) \
         .option("pathGlobFilter", file_glob) \
         .option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(source_dir) \
+        .parquet(f"{source_dir[:-1]}[{source_dir[-1]}]") \
         .select("url", F.col("fetched_at").cast("timestamp")
                 .alias("fetched_at"), "status", "content")
     changes = f"{folder}/changes"

@@ -75,7 +75,7 @@ def test_recode_and_related_party(spark):
         "stock_code double, report_date string, amount double")
     got = {r.stock_code: r.amount
            for r in gov.related_party_total(base, rel).collect()}
-    assert got == {"000001": 11.0, "000002": None, "000003": 0.0,
+    assert got == {"000001": 11.0, "000002": 0.0, "000003": 0.0,
                    "000004": 0.0}
 
 

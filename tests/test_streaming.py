@@ -11,6 +11,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from eventscope.jobs.streams import fetch_log_stream
 from eventscope.streaming.fetch_log import (
     current_state, fetch_state, run_fetch_state)
 from tests.conftest import assert_same
@@ -54,9 +55,21 @@ def test_stream_late_rows_ties_and_restart(spark):
 
 def test_stream_equals_batch_on_tables(spark, sf001):
     state = tempfile.mkdtemp(prefix="fetchstate-", dir="/tmp")
-    run_fetch_state(spark, sf001, folder=state)
+    run_fetch_state(spark, os.path.join(sf001, "web_fetches.parquet"),
+                    folder=state)
     batch = fetch_state(spark.read.parquet(
         os.path.join(sf001, "web_fetches.parquet"))).toPandas()
     got = current_state(spark, state)
     assert dict(got.dtypes)["last_fetched_at"] == "timestamp"
     assert_same(got, pd.DataFrame(batch))
+
+
+def test_stream_job_reads_a_table_of_part_files(spark, sf001):
+    tables = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    log = spark.read.parquet(os.path.join(sf001, "web_fetches.parquet"))
+    path = os.path.join(tables, "web_fetches.parquet")
+    log.repartition(3).write.parquet(path)
+    assert_same(fetch_log_stream(spark, tables), fetch_state(log).toPandas())
+    log.limit(5).write.mode("append").parquet(path)  # a new part arrives
+    assert_same(fetch_log_stream(spark, tables),
+                fetch_state(spark.read.parquet(path)).toPandas())
