@@ -245,12 +245,13 @@ def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
             F.sum(F.col("n") * F.col("n")).alias("within")).filter("groups > 1")
         open_lists = save_table(spark, members.join(
             sizes.select("key"), "key"), "near_open")
-        across, size = sizes.agg(
-            F.sum((F.col("members") * F.col("members") - F.col("within")) / 2),
-            F.sum("members")).first()
-        if not size:
+        across = sizes.agg(F.sum((
+            F.col("members") * F.col("members") - F.col("within")) / 2)
+        ).first()[0]
+        if not across:
             break
-        last = seed == MAX_PASSES or seed > 0 and across <= 4 * size
+        docs_left = open_lists.select("doc_id").distinct().count()
+        last = seed == MAX_PASSES or seed > 0 and across <= 20 * docs_left
         if last:
             left, right = open_lists.alias("x"), open_lists.alias("y")
             pairs = left.join(right, "key").filter(
@@ -259,7 +260,7 @@ def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
         else:
             centres = open_lists.groupBy("key").agg(F.min_by(
                 F.struct("doc_id", "component"),
-                F.xxhash64(F.lit(seed), "doc_id")).alias("centre"))
+                F.xxhash64(F.lit(seed), "key", "doc_id")).alias("centre"))
             pairs = open_lists.join(centres, "key").filter(
                 "component != centre.component").select(
                 F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
