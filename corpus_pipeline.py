@@ -44,8 +44,7 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame,
 def encode_texts(spark: SparkSession, docs: DataFrame,
                  sf_dir: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    ranks = byte_bpe.load_ranks(spark)
-    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+    return byte_bpe.encode_and_decode(docs, byte_bpe.load_ranks(spark))
 
 
 STAGES = [

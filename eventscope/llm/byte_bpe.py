@@ -35,8 +35,8 @@ SPACE_RUN = re.compile(r" (?:\s|$)")
 
 # Bounds on a process's memory: the transducer starts afresh at so many states,
 # and so many words, the first to occur, keep their ids.
-MAX_STATES = 250_000
-MAX_WORDS = 300_000
+MAX_STATES = 130_000
+MAX_WORDS = 120_000
 # Tokens decoded at once.
 DECODE_TOKENS = 8192
 
@@ -225,25 +225,48 @@ def encode(docs: DataFrame, ranks) -> DataFrame:
                       "doc_id long, ids array<int>")
 
 
+def text_of(ids: list[int], token_of: dict[int, bytes]) -> str:
+    """Decode ids some thousand at a time."""
+    stream = Utf8Stream()
+    parts = [stream.feed(b"".join(map(token_of.__getitem__,
+                                      ids[at:at + DECODE_TOKENS])))
+             for at in range(0, len(ids), DECODE_TOKENS)]
+    return "".join(parts) + stream.finish()
+
+
 def decode(encoded: DataFrame, ranks) -> DataFrame:
-    """Text of every id sequence: ``(doc_id, ids, text)``; null ids give ''."""
+    """Text of every id sequence: ``(doc_id, text)``; null ids give ''."""
     def start():
         token_of = {rank: token
                     for token, rank in parse_ranks(ranks.value).items()}
 
-        def text_of(ids):
-            stream = Utf8Stream()
-            parts = [stream.feed(b"".join(
-                [token_of[i] for i in ids[at:at + DECODE_TOKENS]]))
-                for at in range(0, len(ids), DECODE_TOKENS)]
-            return "".join(parts) + stream.finish()
-
         def work(doc_ids, id_lists):
-            yield {"doc_id": doc_ids, "ids": id_lists,
-                   "text": [text_of(ids or []) for ids in id_lists]}
+            yield {"doc_id": doc_ids,
+                   "text": [text_of(ids or [], token_of) for ids in id_lists]}
         return work
 
     return map_slices(encoded.select("doc_id", "ids"), start,
+                      "doc_id long, text string")
+
+
+def encode_and_decode(docs: DataFrame, ranks) -> DataFrame:
+    """``(doc_id, ids, text)``: ids of every text and what they decode to.
+
+    Both happen in one task, so one process holds the vocabulary.
+    """
+    def start():
+        words = word_ids(ranks.value)
+        token_of = {rank: token
+                    for token, rank in words.transducer.ranks.items()}
+
+        def work(doc_ids, texts):
+            for doc_id, text in zip(doc_ids, texts):
+                ids = words.encode(text or "")
+                yield {"doc_id": [doc_id], "ids": [ids],
+                       "text": [text_of(ids, token_of)]}
+        return work
+
+    return map_slices(docs.select("doc_id", "text"), start,
                       "doc_id long, ids array<int>, text string")
 
 
@@ -260,4 +283,4 @@ def encode_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode the whole ``documents`` table."""
     ranks = load_ranks(spark)
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
-    return token_digests(decode(encode(docs, ranks), ranks))
+    return token_digests(encode_and_decode(docs, ranks))
