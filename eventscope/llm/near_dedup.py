@@ -12,12 +12,14 @@ that agree on ``MATCHES`` of ``COORDINATES`` then meet under one of their first
 frequent values are skipped.  Documents that meet have their agreeing
 coordinates counted; those that pass are compared on their full sets.
 
-What is wanted are connected groups, not pairs.  Each list therefore links its
-members to one of them, in a few passes with other centres each time, and only
-members that still lie in different groups are then paired with each other.  A
-list of many near copies so costs a few comparisons per member.  Agreeing
-coordinates are counted on the lowest byte of each, which can only let more
-pairs through.
+What is wanted are connected groups, not pairs.  Each list therefore first links
+its members to one of them, in ``CENTRE_PASSES`` passes with other centres each
+time, which joins most copies for a few comparisons per member.  Then the
+members of a list that still lie in different groups are counted against each
+other inside the task that holds them, and what leaves it is which document may
+belong to which larger group, never the pairs.  Such a document is compared
+with all members of that group, in blocks of bounded size.  Agreeing coordinates
+are counted on the lowest byte of each, which can only let more through.
 """
 
 from __future__ import annotations
@@ -38,8 +40,11 @@ MATCHES = 38
 PERCENT = 80
 # Counters that estimate how frequent a coordinate-value pair is.
 COUNTERS = 1 << 19
-# Passes with one centre per list before all remaining pairs are compared.
-MAX_PASSES = 6
+# Passes with one centre per list before the rest of each list is compared.
+CENTRE_PASSES = 2
+# Members of a list, and bytes of shingle sets, that one block holds.
+BLOCK_MEMBERS = 1024
+BLOCK_BYTES = 1 << 20
 
 _MULTIPLIERS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | \
     np.uint64(1)
@@ -179,22 +184,19 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
-def links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
-          docs: DataFrame, shingle_words: int, best_only: bool) -> DataFrame:
+def centre_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
+                 docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough.
 
-    With ``best_only``, each ``a`` is compared with just the ``b`` that agrees
-    with it on most coordinates.
+    Each ``a`` is compared with the ``b`` that agrees with it on most
+    coordinates.
     """
     met = _with_both(pairs.distinct(), classes, "low_bytes").select(
         "a", "b", _agreeing("low_bytes_a", "low_bytes_b").alias("n")).filter(
-        F.col("n") >= MATCHES)
-    if best_only:
-        met = met.groupBy("a").agg(
-            F.max_by("b", F.struct("n", "b")).alias("b"))
-    met = save_table(spark, met.select("a", "b"), "near_candidates")
-    wanted = save_table(spark, met.select(F.col("a").alias("doc_id")).union(
-        met.select("b")).distinct(), "near_wanted")
+        F.col("n") >= MATCHES).groupBy("a").agg(
+        F.max_by("b", F.struct("n", "b")).alias("b"))
+    met = save_table(spark, met, "near_candidates")
+    wanted = met.select(F.col("a").alias("doc_id")).union(met.select("b"))
     sets = save_table(spark, shingle_sets(docs.select("doc_id", "text").join(
         wanted, "doc_id", "left_semi"), shingle_words), "near_sets")
     both = _with_both(met, sets, "shingles").withColumn(
@@ -205,6 +207,121 @@ def links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
         "a", "b")
 
 
+def _likely_groups(ids: list, components: list, sizes: list,
+                   low_bytes: list) -> set[tuple[int, int, int]]:
+    """Documents of one list and the larger groups they may belong to."""
+    ids, components = np.array(ids), np.array(components)
+    order = np.lexsort((components, sizes))
+    ids, components = ids[order], components[order]
+    rows = np.frombuffer(b"".join(low_bytes), np.uint8).reshape(
+        -1, COORDINATES)[order]
+    found = set()
+    # the largest group comes last and has no larger one to join
+    smaller = np.count_nonzero(components != components[-1])
+    for at in range(0, smaller, 64):
+        agree = (rows[at:at + 64, None] == rows[None, at:]).sum(axis=2)
+        left, right = np.nonzero((agree >= MATCHES) & (
+            components[at:at + 64, None] != components[None, at:]))
+        later = right > left
+        left, right = left[later] + at, right[later] + at
+        found.update(zip(ids[left].tolist(), components[left].tolist(),
+                         components[right].tolist()))
+    return found
+
+
+def likely_groups(members: DataFrame) -> DataFrame:
+    """``(doc_id, component, other)``: larger groups a document may belong to.
+
+    ``members`` are the rows ``(key, doc_id, component, size, low_bytes)`` of
+    lists.  A long list is cut into blocks, and every two blocks meet once.
+    """
+    def start():
+        def work(*lists):
+            found = set().union(*map(_likely_groups, *lists))
+            yield dict(zip(("doc_id", "component", "other"),
+                           map(list, zip(*found)))) if found else {
+                "doc_id": [], "component": [], "other": []}
+        return work
+
+    lengths = members.groupBy("key").agg(F.ceil(
+        F.count("*") / BLOCK_MEMBERS).alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), "blocks")
+    blocks = members.join(lengths, "key").withColumn("own", own).withColumn(
+        "met", F.explode(F.sequence(F.lit(0).cast("long"),
+                                    F.col("blocks") - 1)))
+    lists = blocks.groupBy("key", F.least("own", "met").alias("low"),
+                           F.greatest("own", "met").alias("high")).agg(*[
+        F.collect_list(name).alias(name)
+        for name in ("doc_id", "component", "size", "low_bytes")])
+    return map_slices(lists.drop("key", "low", "high"), start,
+                      "doc_id long, component long, other long").distinct()
+
+
+def _any_similar(queries: list, targets: list) -> list[bool]:
+    """Whether each packed set is similar enough to one of the targets."""
+    values, at = np.unique(np.frombuffer(b"".join(targets), np.uint64),
+                           return_inverse=True)
+    sizes = np.array([len(target) // 8 for target in targets])
+    starts = np.cumsum(sizes) - sizes
+    out = []
+    for query in queries:
+        query = np.frombuffer(query, np.uint64)
+        place = np.searchsorted(values, query).clip(max=len(values) - 1)
+        shared = np.zeros(len(values), bool)
+        shared[place[values[place] == query]] = True
+        common = np.add.reduceat(shared[at], starts, dtype=np.int64)
+        out.append(bool((100 * common >= PERCENT * (
+            len(query) + sizes - common)).any()))
+    return out
+
+
+def group_links(spark: SparkSession, likely: DataFrame, groups: DataFrame,
+                docs: DataFrame, shingle_words: int) -> DataFrame:
+    """The groups ``(a, b)`` that a link between two documents connects.
+
+    Every document of ``likely`` is compared with all members of the other
+    group.  Both sides are cut into blocks of about ``BLOCK_BYTES``.
+    """
+    def start():
+        def work(others, components, queries, targets):
+            found = {(component, other) for other, names, sets, members
+                     in zip(others, components, queries, targets)
+                     for component, similar in zip(
+                         names, _any_similar(sets, members)) if similar}
+            yield {"a": [a for a, _ in found], "b": [b for _, b in found]}
+        return work
+
+    targets = groups.join(likely.select(F.col("other").alias("component")),
+                          "component", "left_semi").select(
+        "doc_id", F.lit(None).cast("long").alias("component"),
+        F.col("component").alias("other"))
+    sides = save_table(spark, likely.union(targets), "near_sides")
+    sets = save_table(spark, shingle_sets(docs.select("doc_id", "text").join(
+        sides, "doc_id", "left_semi"), shingle_words).withColumn(
+        "bytes", F.octet_length("shingles")), "near_sets")
+    is_query = F.col("component").isNotNull()
+    blocks = sides.join(sets.select("doc_id", "bytes"), "doc_id").groupBy(
+        "other").agg(*[F.ceil(F.sum(F.when(side, F.col("bytes"))) / BLOCK_BYTES)
+                       .alias(name) for side, name in (
+                           (is_query, "n_query"), (~is_query, "n_target"))])
+    every = [F.sequence(F.lit(0).cast("long"), F.col(name) - 1)
+             for name in ("n_query", "n_target")]
+    own = [F.array(F.pmod(F.xxhash64("doc_id"), name))
+           for name in ("n_query", "n_target")]
+    met = sides.join(blocks, "other").withColumn(
+        "query_block", F.explode(F.when(is_query, own[0]).otherwise(every[0]))
+    ).withColumn("target_block", F.explode(
+        F.when(is_query, every[1]).otherwise(own[1])))
+    met = met.join(sets, "doc_id").groupBy(
+        "other", "query_block", "target_block").agg(
+        F.collect_list("component").alias("components"),
+        F.collect_list(F.when(is_query, F.col("shingles"))).alias("queries"),
+        F.collect_list(F.when(~is_query, F.col("shingles"))).alias("targets"))
+    return map_slices(met.filter("size(queries) > 0 AND size(targets) > 0")
+                      .select("other", "components", "queries", "targets"),
+                      start, "a long, b long").distinct()
+
+
 def connected(spark: SparkSession, edges: DataFrame) -> DataFrame:
     """Smallest node reachable from every node of ``edges(a, b)``.
 
@@ -230,56 +347,49 @@ def connected(spark: SparkSession, edges: DataFrame) -> DataFrame:
             return labels
 
 
+def merge_groups(spark: SparkSession, groups: DataFrame,
+                 edges: DataFrame) -> DataFrame:
+    """Give groups that ``edges(a, b)`` connect one common component."""
+    roots = connected(spark, edges)
+    return save_table(spark, groups.join(
+        roots, groups.component == roots.node, "left").select(
+        "doc_id", F.coalesce("root", "component").alias("component")),
+        "near_groups")
+
+
 def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
                docs: DataFrame, shingle_words: int) -> DataFrame:
     """Connect the classes that meet in a list: ``(doc_id, component)``."""
     groups = save_table(spark, lists.select(
         "doc_id", F.col("doc_id").alias("component")).distinct(),
         "near_groups")
-    for seed in range(MAX_PASSES + 1):
+    for seed in range(CENTRE_PASSES):
         members = lists.join(groups, "doc_id")
-        per_group = members.groupBy("key", "component").agg(
-            F.count("*").alias("n"))
-        sizes = per_group.groupBy("key").agg(
-            F.count("*").alias("groups"), F.sum("n").alias("members"),
-            F.sum(F.col("n") * F.col("n")).alias("within")).filter("groups > 1")
-        open_lists = save_table(spark, members.join(
-            sizes.select("key"), "key"), "near_open")
-        across = sizes.agg(F.sum((
-            F.col("members") * F.col("members") - F.col("within")) / 2)
-        ).first()[0]
-        if not across:
-            break
-        docs_left = open_lists.select("doc_id").distinct().count()
-        last = seed == MAX_PASSES or seed > 0 and across <= 20 * docs_left
-        if last:
-            left, right = open_lists.alias("x"), open_lists.alias("y")
-            pairs = left.join(right, "key").filter(
-                "x.doc_id < y.doc_id AND x.component != y.component").select(
-                F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b"))
-        else:
-            centres = open_lists.groupBy("key").agg(F.min_by(
-                F.struct("doc_id", "component"),
-                F.xxhash64(F.lit(seed), "key", "doc_id")).alias("centre"))
-            pairs = open_lists.join(centres, "key").filter(
-                "component != centre.component").select(
-                F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
-        found = links(spark, pairs, classes, docs, shingle_words,
-                      best_only=not last)
+        centres = members.groupBy("key").agg(F.min_by(
+            F.struct("doc_id", "component"),
+            F.xxhash64(F.lit(seed), "key", "doc_id")).alias("centre"))
+        pairs = members.join(centres, "key").filter(
+            "component != centre.component").select(
+            F.col("doc_id").alias("a"), F.col("centre.doc_id").alias("b"))
+        found = centre_links(spark, pairs, classes, docs, shingle_words)
         for side in "ab":
             found = found.join(groups.select(
                 F.col("doc_id").alias(side),
                 F.col("component").alias(f"group_{side}")), side)
-        roots = connected(spark, found.select(
+        groups = merge_groups(spark, groups, found.select(
             F.col("group_a").alias("a"), F.col("group_b").alias("b")
         ).filter("a != b").distinct())
-        groups = save_table(spark, groups.join(
-            roots, groups.component == roots.node, "left").select(
-            "doc_id", F.coalesce("root", "component").alias("component")),
-            "near_groups")
-        if last:
-            break
-    return groups
+    members = lists.join(groups, "doc_id")
+    mixed_lists = members.groupBy("key").agg(
+        F.min("component").alias("first"), F.max("component").alias("last")
+    ).filter("first != last").select("key")
+    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
+    described = groups.join(sizes, "component").join(
+        classes.select("doc_id", "low_bytes"), "doc_id")
+    likely = save_table(spark, likely_groups(lists.join(
+        mixed_lists, "key").join(described, "doc_id")), "near_likely")
+    return merge_groups(spark, groups, group_links(
+        spark, likely, groups, docs, shingle_words))
 
 
 def find_groups(spark: SparkSession, docs: DataFrame,

@@ -62,7 +62,7 @@ def _brute_components(texts: dict[int, str], size: int) -> dict[int, int]:
     return root
 
 
-def test_near_copies_equal_all_pairs(spark, babble):
+def _drifting_texts(babble) -> dict[int, str]:
     rng = random.Random(5)
     texts = {}
     for group in range(6):
@@ -70,6 +70,11 @@ def test_near_copies_equal_all_pairs(spark, babble):
         for _ in range(12):  # drifting edits, so links form chains
             words[rng.randrange(80)] = f"edit{len(texts)}"
             texts[len(texts)] = " ".join(words)
+    return texts
+
+
+def test_near_copies_equal_all_pairs(spark, babble):
+    texts = _drifting_texts(babble)
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     for size in (2, 5):
         got = {r.doc_id: r.component_id for r in
@@ -77,6 +82,17 @@ def test_near_copies_equal_all_pairs(spark, babble):
         assert got == _brute_components(texts, size)
 
 
+def test_blocks_of_lists_and_groups_lose_no_link(spark, babble, monkeypatch):
+    for name, value in (("CENTRE_PASSES", 0), ("BLOCK_MEMBERS", 3),
+                        ("BLOCK_BYTES", 2000)):
+        monkeypatch.setattr(near_dedup, name, value)
+    texts = _drifting_texts(babble)
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in
+           near_dedup.find_groups(spark, docs, 2).collect()}
+    assert got == _brute_components(texts, 2)
+
+
 def test_near_copies_of_odd_rows(spark, odd_docs, no_docs):
     found = near_dedup.find_groups(spark, odd_docs, 2)
     rows = found.collect()
