@@ -17,9 +17,11 @@ its members to one of them, in ``CENTRE_PASSES`` passes with other centres each
 time, which joins most copies for a few comparisons per member.  Then the
 members of a list that still lie in different groups are counted against each
 other inside the task that holds them, and what leaves it is which document may
-belong to which larger group, never the pairs.  Such a document is compared
-with all members of that group, in blocks of bounded size.  Agreeing coordinates
-are counted on the lowest byte of each, which can only let more through.
+belong to which larger group, never the pairs.  A longer sketch rules out the
+many copies there that only come near the threshold.  A document that remains is
+compared with all members of the group, in blocks of bounded size.  Agreeing
+coordinates are counted on the lowest byte of each, which can only let more
+through.
 """
 
 from __future__ import annotations
@@ -38,6 +40,11 @@ from eventscope.sources.tables import table_path
 COORDINATES = 64
 MATCHES = 38
 PERCENT = 80
+# Parts of the hash range that a sketch samples, and the share of them on which
+# two documents must agree.  At similarity 0.8 that is four deviations below the
+# mean.
+SKETCH_PARTS = 256
+SKETCH_SHARE = 0.7
 # Counters that estimate how frequent a coordinate-value pair is.
 COUNTERS = 1 << 19
 # Passes with one centre per list before the rest of each list is compared.
@@ -69,6 +76,16 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
     return low
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """One byte of the smallest hash in each part of the range; 0 for none."""
+    parts, first = np.unique(shingles // np.uint64((1 << 64) // SKETCH_PARTS),
+                             return_index=True)
+    sketch = np.zeros(SKETCH_PARTS, np.uint8)
+    sketch[parts.astype(np.int64)] = shingles[first] % np.uint64(255) + \
+        np.uint64(1)
+    return sketch
+
+
 def _postings(packed: bytes) -> np.ndarray:
     """Key of each coordinate-value pair of a packed signature."""
     values = np.frombuffer(packed, np.uint32).astype(np.uint64)
@@ -77,7 +94,7 @@ def _postings(packed: bytes) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_key, signature, low_bytes)`` per document.
+    """``(doc_id, n_shingles, set_key, signature, low_bytes, sketch)`` per row.
 
     ``set_key`` is a 128-bit digest of the shingle set, ``low_bytes`` holds the
     lowest byte of every coordinate of the signature.
@@ -91,12 +108,13 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                                .tobytes() for s in sets],
                    "signature": [s.tobytes() for s in found],
                    "low_bytes": [s.astype(np.uint8).tobytes()
-                                 for s in found]}
+                                 for s in found],
+                   "sketch": [_sketch(s).tobytes() for s in sets]}
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
                       "doc_id long, n_shingles long, set_key binary, "
-                      "signature binary, low_bytes binary")
+                      "signature binary, low_bytes binary, sketch binary")
 
 
 def shingle_sets(docs: DataFrame, shingle_words: int) -> DataFrame:
@@ -207,14 +225,16 @@ def centre_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
         "a", "b")
 
 
-def _likely_groups(ids: list, components: list, sizes: list,
-                   low_bytes: list) -> set[tuple[int, int, int]]:
+def _likely_groups(ids: list, components: list, sizes: list, low_bytes: list,
+                   sketches: list) -> set[tuple[int, int, int]]:
     """Documents of one list and the larger groups they may belong to."""
     ids, components = np.array(ids), np.array(components)
     order = np.lexsort((components, sizes))
     ids, components = ids[order], components[order]
     rows = np.frombuffer(b"".join(low_bytes), np.uint8).reshape(
         -1, COORDINATES)[order]
+    sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(
+        -1, SKETCH_PARTS)[order]
     found = set()
     # the largest group comes last and has no larger one to join
     smaller = np.count_nonzero(components != components[-1])
@@ -224,6 +244,11 @@ def _likely_groups(ids: list, components: list, sizes: list,
             components[at:at + 64, None] != components[None, at:]))
         later = right > left
         left, right = left[later] + at, right[later] + at
+        a, b = sketches[left], sketches[right]
+        used = ((a | b) > 0).sum(axis=1)
+        same = ((a == b) & (a > 0)).sum(axis=1)
+        left, right = (side[same >= SKETCH_SHARE * used]
+                       for side in (left, right))
         found.update(zip(ids[left].tolist(), components[left].tolist(),
                          components[right].tolist()))
     return found
@@ -232,8 +257,8 @@ def _likely_groups(ids: list, components: list, sizes: list,
 def likely_groups(members: DataFrame) -> DataFrame:
     """``(doc_id, component, other)``: larger groups a document may belong to.
 
-    ``members`` are the rows ``(key, doc_id, component, size, low_bytes)`` of
-    lists.  A long list is cut into blocks, and every two blocks meet once.
+    ``members`` are the rows ``(key, doc_id, component, size, low_bytes,
+    sketch)`` of lists.  A long list is cut into blocks, and every two blocks meet once.
     """
     def start():
         def work(*lists):
@@ -252,7 +277,7 @@ def likely_groups(members: DataFrame) -> DataFrame:
     lists = blocks.groupBy("key", F.least("own", "met").alias("low"),
                            F.greatest("own", "met").alias("high")).agg(*[
         F.collect_list(name).alias(name)
-        for name in ("doc_id", "component", "size", "low_bytes")])
+        for name in ("doc_id", "component", "size", "low_bytes", "sketch")])
     return map_slices(lists.drop("key", "low", "high"), start,
                       "doc_id long, component long, other long").distinct()
 
@@ -385,7 +410,7 @@ def link_lists(spark: SparkSession, lists: DataFrame, classes: DataFrame,
     ).filter("first != last").select("key")
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     described = groups.join(sizes, "component").join(
-        classes.select("doc_id", "low_bytes"), "doc_id")
+        classes.select("doc_id", "low_bytes", "sketch"), "doc_id")
     likely = save_table(spark, likely_groups(lists.join(
         mixed_lists, "key").join(described, "doc_id")), "near_likely")
     return merge_groups(spark, groups, group_links(
