@@ -20,16 +20,20 @@ def in_fold(folds: int, fold: int) -> Column:
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str,
                     held_out: Column, per_class: int) -> DataFrame:
-    """``(doc_id, text, label)`` of at most ``per_class`` rows per label value.
+    """``(doc_id, text, label, stands_for)`` of ``per_class`` rows per label.
 
     The rows are chosen by hash of doc_id among those with a text and a label
-    of 0 or 1 that are not held out.
+    of 0 or 1 that are not held out; a label with fewer rows gives them all.
+    Each row stands for ``stands_for`` labelled rows of its kind.
     """
     usable = labels.filter(~held_out).select(
         "doc_id", F.col(label).cast("int").alias("label")).distinct()
+    found = {row["label"]: row["count"] for row in usable.filter(
+        "label IN (0, 1)").groupBy("label").count().collect()}
     chosen = reduce(DataFrame.unionAll, [
         usable.filter(F.col("label") == value).orderBy(
-            F.xxhash64("doc_id"), "doc_id").limit(per_class)
+            F.xxhash64("doc_id"), "doc_id").limit(per_class).withColumn(
+            "stands_for", F.lit(max(1.0, found.get(value, 0) / per_class)))
         for value in (0, 1)])
     return docs.select("doc_id", "text").filter("text IS NOT NULL").join(
         F.broadcast(chosen), "doc_id")  # at most 2 * per_class rows

@@ -157,14 +157,18 @@ class WordWeights(dict):
                 float(np.log1p(1000 * found / (len(words) + 20))))
 
 
-def learn_lexicon(sample: DataFrame, clean_rows: float = 1.0
-                  ) -> dict[str, float]:
+def learn_lexicon(sample: DataFrame) -> dict[str, float]:
     """Weights of the words that mark toxic documents of a labelled sample.
 
-    ``sample`` has ``doc_id``, ``text`` and ``label``; each of its clean rows
-    stands for ``clean_rows`` rows.  Words of weight ``MIN_WEIGHT`` or more
-    make up the lexicon.
+    ``sample`` comes from ``labelled_sample``.  A clean row counts as often as
+    it stands for more labelled rows than a toxic one does, so weights follow
+    from how common a word is among all toxic and all clean documents, however
+    many there are.  ``CAUTION`` is in toxic rows that were really read.
+    Words of weight ``MIN_WEIGHT`` or more make up the lexicon.
     """
+    stands_for = {row.label: row.rows for row in sample.groupBy("label").agg(
+        F.max("stands_for").alias("rows")).collect()}
+    clean_rows = stands_for.get(0, 1.0) / stands_for.get(1, 1.0)
     words = sample.select("doc_id", "label", F.array_remove(F.split(
         F.lower("text"), r"[\s\p{Punct}]+"), "").alias("word"))
     before = F.slice(F.concat(F.array(F.lit("")), "word"), F.lit(1),
@@ -214,18 +218,16 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Model:
     The curve is fitted with a lexicon from one half of the labelled sample on
     the other half; the final lexicon comes from the whole sample.
     """
-    clean = labels.filter(~held_out() & (F.col("toxic") == 0)).count()
-    clean_rows = max(1.0, clean / PER_CLASS)
     characters = character_model(docs)
     sample = save_table(spark, labelled_sample(
         docs, labels, "toxic", held_out(), PER_CLASS), "toxicity_sample")
     half = F.xxhash64(F.lit("half"), "doc_id") % 2 == 0
     rows = evidence(spark, sample.filter(~half), learn_lexicon(
-        sample.filter(half), clean_rows), characters).select(
+        sample.filter(half)), characters).select(
         "evidence", "label").toPandas()  # at most 2 * PER_CLASS rows
     curve = fit_logistic(np.array(rows["evidence"].tolist()).reshape(-1, 2),
                          rows["label"].to_numpy(float))
-    return learn_lexicon(sample, clean_rows), characters, curve
+    return learn_lexicon(sample), characters, curve
 
 
 def score(spark: SparkSession, docs: DataFrame, model: Model,
