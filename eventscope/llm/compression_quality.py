@@ -69,20 +69,20 @@ def _dictionary(texts: list[str]) -> bytes:
 
 
 def learn(sample: DataFrame) -> tuple[bytes, bytes, np.ndarray]:
-    """Fit dictionaries and curve on ``sample(doc_id, text, label)``.
+    """Fit dictionaries and curve on a sample from ``labelled_sample``.
 
     The sample reaches the driver, so the caller bounds it.  With labels of
     one kind only, every text scores that label's share.
     """
-    rows = sample.select("text", "label", F.col("text").substr(
-        1, TRAIN_CHARS).alias("start")).select(
-        "start", "label").orderBy(F.xxhash64("start")).collect()
+    rows = sample.select("label", "stands_for", F.col("text").substr(
+        1, TRAIN_CHARS).alias("start")).orderBy(F.xxhash64("start")).collect()
     builders, judges = rows[::2], rows[1::2]
     good, bad = (_dictionary([r.start for r in builders if r.label == label])
                  for label in (1, 0))
     features = SizeFeatures(good, bad)([r.start for r in judges])
     labels = np.array([r.label for r in judges], float)
-    return good, bad, fit_logistic(features, labels)
+    return good, bad, fit_logistic(features, labels, np.array(
+        [r.stands_for for r in judges], float))
 
 
 def score(spark: SparkSession, docs: DataFrame,

@@ -40,21 +40,25 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str,
 
 
 def fit_logistic(features: np.ndarray, labels: np.ndarray,
-                 ridge: float = 1e-3, steps: int = 50) -> np.ndarray:
+                 stands_for: np.ndarray, ridge: float = 1e-3,
+                 steps: int = 50) -> np.ndarray:
     """Weights of a ridge-penalised logistic model, the intercept last.
 
-    Without rows the model gives every text probability 0.
+    A row counts as the ``stands_for`` rows that it was sampled from, so
+    probabilities hold for the natural mix of labels.  Without rows the model
+    gives every text probability 0.
     """
     if not len(labels):
         return np.array([0.0] * features.shape[1] + [-np.inf])
     design = np.column_stack([features, np.ones(len(features))])
     weights = np.zeros(design.shape[1])
-    penalty = ridge * len(design) * np.eye(len(weights))
+    penalty = ridge * stands_for.sum() * np.eye(len(weights))
     penalty[-1, -1] = 1e-3
     for _ in range(steps):
         fitted = probability(features, weights)
-        slope = design.T @ (fitted - labels) + penalty @ weights
-        curve = (design * (fitted * (1 - fitted))[:, None]).T @ design + penalty
+        slope = design.T @ (stands_for * (fitted - labels)) + penalty @ weights
+        spread = stands_for * fitted * (1 - fitted)
+        curve = (design * spread[:, None]).T @ design + penalty
         change = np.linalg.solve(curve, slope)
         weights -= change
         if np.abs(change).max() < 1e-8:

@@ -224,9 +224,10 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> Model:
     half = F.xxhash64(F.lit("half"), "doc_id") % 2 == 0
     rows = evidence(spark, sample.filter(~half), learn_lexicon(
         sample.filter(half)), characters).select(
-        "evidence", "label").toPandas()  # at most 2 * PER_CLASS rows
+        "evidence", "label", "stands_for").toPandas()  # at most 2 * PER_CLASS rows
     curve = fit_logistic(np.array(rows["evidence"].tolist()).reshape(-1, 2),
-                         rows["label"].to_numpy(float))
+                         rows["label"].to_numpy(float),
+                         rows["stands_for"].to_numpy(float))
     return learn_lexicon(sample), characters, curve
 
 

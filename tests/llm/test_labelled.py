@@ -22,3 +22,13 @@ def test_lexicon_does_not_depend_on_the_number_of_labels(
         lexicon = toxicity.fit(spark, insulted, insulted)[0]
         assert set(lexicon) == {"clown"}
         assert lexicon["clown"] == pytest.approx(0.75, abs=0.12)
+
+
+def test_scores_keep_the_natural_mix_of_labels(spark, insulted, monkeypatch):
+    plain = spark.createDataFrame([(1, "a friend")], "doc_id long, text string")
+    for per_class in (5000, 120):
+        monkeypatch.setattr(toxicity, "PER_CLASS", per_class)
+        model = toxicity.fit(spark, insulted, insulted)
+        score = toxicity.score(spark, plain, model).first().toxicity
+        # 14% of all texts are toxic without the insult, 78.4% clean without it
+        assert score == pytest.approx(0.14 / (0.14 + 0.784), abs=0.05)
