@@ -1,25 +1,27 @@
-"""Finds benchmark passages in documents by fingerprints of text windows.
-
-Every benchmark item has a 64-bit SimHash of its words, and so has every window
-of a document that is as long as some item.  Fingerprints within ``RADIUS``
-bits are found without comparing all pairs: the 64 bits are cut into ``PARTS``
-parts, and two fingerprints that close differ in at most one bit of some part.
-Items are therefore filed under every part value and its one-bit neighbours,
-and windows look up their own part values.  What is found is verified by the
-exact similarity of the two sequences' five-word shingles, weighted by how
-often each occurs.
-
-Windows that cannot pass this check are not fingerprinted: one needs enough
-shingles that occur in items of its size, which a fixed-size bitmap tells.
+"""Finds benchmark passages in documents by the word runs they share.
+
+Every benchmark item is compared with the windows of a document that are as
+long as the item, and with the whole of a document that is a little shorter.
+The measure is the similarity of the two sequences' five-word shingles,
+weighted by how often each occurs.
+
+Pairs are found without comparing all, and without missing any: two sequences
+of similarity ``MIN_SIMILARITY`` differ in so few shingles that the lowest few
+hashes of one and of the other have a value in common.  Items and windows are
+filed under those hashes, and what meets there is compared exactly.
+
+Windows that cannot pass are not filed: one needs enough shingles that occur
+in items of its size, which a fixed-size bitmap tells.
 """
 
 from __future__ import annotations
 
+import math
 import re
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,49 +32,35 @@ from eventscope.sources.tables import table_path
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-RADIUS = 11
-PARTS = 6  # 2 * PARTS > RADIUS, so some part differs in one bit at most
 BITMAP_BITS = 1 << 24
 
 _WORD = re.compile(r"\w+")
-_EDGES = [64 * part // PARTS for part in range(PARTS + 1)]
 
 
 def _words(text: str) -> np.ndarray:
     return word_hashes(_WORD.findall((text or "").lower()))
 
 
-def _votes(words: np.ndarray) -> np.ndarray:
-    """For every word, +1 or -1 per bit of its hash."""
-    bits = np.unpackbits(words.astype("<u8").view(np.uint8).reshape(-1, 8),
-                         axis=1, bitorder="little")
-    return bits.astype(np.int32) * 2 - 1
-
-
-def _fingerprints(votes: np.ndarray) -> np.ndarray:
-    """SimHash of each row of summed votes."""
-    packed = np.packbits(votes > 0, axis=1, bitorder="little")
-    return np.ascontiguousarray(packed).view("<i8").ravel()
+def _needed(runs: int) -> int:
+    """Shingles that a sequence of ``runs`` shares with any similar one."""
+    return math.ceil(MIN_SIMILARITY * runs - 1e-9)
 
 
 def item_table(benchmark: DataFrame) -> DataFrame:
-    """``(item_id, n_words, fingerprint, shingles)`` of items with words."""
+    """``(item_id, n_words, shingles)`` of items with words."""
     def start():
         def work(item_ids, texts):
             found = [(i, words) for i, words in
                      zip(item_ids, map(_words, texts)) if len(words)]
             yield {"item_id": [i for i, _ in found],
                    "n_words": [len(words) for _, words in found],
-                   "fingerprint": [int(_fingerprints(
-                       _votes(words).sum(axis=0, keepdims=True))[0])
-                       for _, words in found],
                    "shingles": [shingle_hashes(words, SHINGLE_WORDS).tobytes()
                                 for _, words in found]}
         return work
 
     return map_slices(
         benchmark.select(F.col("item_id").cast("string"), "text"), start,
-        "item_id string, n_words int, fingerprint long, shingles binary")
+        "item_id string, n_words int, shingles binary")
 
 
 def _slots(shingles: np.ndarray, size: int = 0) -> np.ndarray:
@@ -102,49 +90,53 @@ def _known(slots: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
 
 
 def _windows(words: np.ndarray, sizes: list[int], bitmap: np.ndarray):
-    """Windows of the given sizes that hold enough shingles of such items."""
+    """Windows of the given sizes that hold enough shingles of such items.
+
+    A text shorter than an item is one window if it holds enough of the item.
+    """
     shingles = shingle_hashes(words, SHINGLE_WORDS)
     places = np.flatnonzero(_known(_slots(shingles), bitmap))
-    votes = None
+    whole = False
     for size in sizes:
         runs = size - SHINGLE_WORDS + 1
-        if size > len(words):
-            continue
         if runs > 0:
+            if len(places) < _needed(runs):
+                continue
             own = places[_known(_slots(shingles[places], size), bitmap) > 0]
-            if len(own) < MIN_SIMILARITY * runs:
+            if len(own) < _needed(runs):
+                continue
+            if size > len(words):
+                whole = True
                 continue
             seen = np.zeros(len(shingles) + 1, np.int64)
             seen[own + 1] = 1
             seen = np.cumsum(seen)
             starts = np.flatnonzero(
-                seen[runs:] - seen[:-runs] >= MIN_SIMILARITY * runs)
+                seen[runs:] - seen[:-runs] >= _needed(runs))
+        elif size > len(words):
+            continue
         else:  # an item shorter than a shingle must match whole
             starts = np.flatnonzero(_known(_slots(
                 shingle_hashes(words, size), size), bitmap))
-        if not len(starts):
-            continue
-        if votes is None:
-            votes = np.zeros((len(words) + 1, 64), np.int32)
-            np.cumsum(_votes(words), axis=0, out=votes[1:])
-        prints = _fingerprints(votes[starts + size] - votes[starts])
-        for at, fingerprint in zip(starts.tolist(), prints.tolist()):
-            yield at, size, fingerprint, shingle_hashes(
+        for at in starts.tolist():
+            yield at, size, shingle_hashes(
                 words[at:at + size], SHINGLE_WORDS).tobytes()
+    if whole:
+        yield 0, len(words), shingles.tobytes()
 
 
 def window_table(spark: SparkSession, docs: DataFrame,
                  items: DataFrame) -> DataFrame:
-    """Item-sized windows of all documents that may match an item.
+    """Windows of all documents that may match an item.
 
-    ``(doc_id, first_word, n_words, fingerprint, shingles)``
+    ``(doc_id, first_word, n_words, shingles)``
     """
     sizes = sorted(row.n_words for row in
                    items.select("n_words").distinct().collect())
     shared = spark.sparkContext.broadcast((sizes, _bitmap(items)))
 
     def start():
-        names = ("doc_id", "first_word", "n_words", "fingerprint", "shingles")
+        names = ("doc_id", "first_word", "n_words", "shingles")
 
         def work(doc_ids, texts):
             rows = [(doc_id, *window) for doc_id, text in zip(doc_ids, texts)
@@ -155,19 +147,16 @@ def window_table(spark: SparkSession, docs: DataFrame,
 
     return map_slices(docs.select("doc_id", "text"), start,
                       "doc_id long, first_word int, n_words int, "
-                      "fingerprint long, shingles binary")
+                      "shingles binary")
 
 
-def _part_values(neighbours: bool) -> Column:
-    """Part values of a fingerprint, tagged with the part's number."""
-    values = []
-    for part, (low, high) in enumerate(zip(_EDGES, _EDGES[1:])):
-        own = F.shiftrightunsigned("fingerprint", low).bitwiseAND(
-            F.lit((1 << (high - low)) - 1))
-        flips = [0] + [1 << bit for bit in range(high - low)] * neighbours
-        values += [own.bitwiseXOR(F.lit(flip)) * PARTS + part
-                   for flip in flips]
-    return F.explode(F.array(*values)).alias("part_value")
+@F.pandas_udf(T.ArrayType(T.LongType()))
+def _lowest(packed: pd.Series) -> pd.Series:
+    """The lowest hashes of packed shingles, one of which similar ones share."""
+    def one(shingles):
+        values = np.sort(np.frombuffer(shingles, np.int64))
+        return np.unique(values[:len(values) - _needed(len(values)) + 1])
+    return pd.Series([one(shingles) for shingles in packed], dtype=object)
 
 
 @F.pandas_udf(T.DoubleType())
@@ -196,20 +185,18 @@ def find_passages(spark: SparkSession, docs: DataFrame,
     windows = save_table(spark, window_table(spark, docs, items),
                          "benchmark_windows")
     # equal windows of many documents are compared once
-    distinct = windows.select("fingerprint", "shingles").distinct()
-    filed = items.select("item_id", F.col("fingerprint").alias("item_print"),
-                         F.col("shingles").alias("item_shingles"),
-                         _part_values(neighbours=True))
-    met = distinct.select("*", _part_values(neighbours=False)).join(
-        filed, "part_value").filter(F.bit_count(F.col("fingerprint").bitwiseXOR(
-            F.col("item_print"))) <= RADIUS).drop("part_value").distinct()
+    distinct = windows.select("shingles").distinct()
+    filed = items.select("item_id", F.col("shingles").alias("item_shingles"),
+                         F.explode(_lowest("shingles")).alias("lowest"))
+    met = distinct.select("shingles", F.explode(_lowest("shingles")).alias(
+        "lowest")).join(filed, "lowest").drop("lowest").distinct()
     alike = met.withColumn("similarity", _similarity(
         "shingles", "item_shingles")).filter(
         F.col("similarity") >= MIN_SIMILARITY).select(
-        "fingerprint", "shingles", "item_id", "similarity")
+        "shingles", "item_id", "similarity")
     best = F.max_by(F.struct("similarity", "first_word", "n_words"), F.struct(
         "similarity", -F.col("first_word"), -F.col("n_words"))).alias("best")
-    return windows.join(alike, ["fingerprint", "shingles"]).groupBy(
+    return windows.join(alike, "shingles").groupBy(
         "doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 

@@ -131,3 +131,17 @@ def test_benchmark_passages(spark, odd_docs, no_docs, babble):
     left = decontamination.drop_contaminated(spark, odd_docs, benchmark)
     assert left.count() == odd_docs.count()
     assert decontamination.find_passages(spark, no_docs, benchmark).count() == 0
+
+
+def test_passages_without_some_of_their_words(spark, babble):
+    items = [(i, babble(500 + i, 45)) for i in range(150)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    # of 41 shingles, a window shares 37 and a text cut at its end 33 or more
+    docs = [(i, f"{babble(900 + i, 30)} {text.split(' ', 4)[4]} "
+                f"{babble(1200 + i, 30)}") for i, text in items]
+    docs += [(1000 + i, text.rsplit(" ", 1 + i % 8)[0]) for i, text in items]
+    docs += [(2000 + i, text.rsplit(" ", 9)[0]) for i, text in items]
+    found = decontamination.find_passages(spark, spark.createDataFrame(
+        docs, "doc_id long, text string"), benchmark)
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {
+        (i + more, str(i)) for i, _ in items for more in (0, 1000)}
