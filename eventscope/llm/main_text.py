@@ -42,6 +42,13 @@ _ASIDE_NAMES = re.compile(
     r"|notice|notification|pagination|popup|promo\w*|related|replies|share"
     r"|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
     re.I)
+# Names that tell what an element lacks or stands beside, not what it is.
+_OTHER_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*",
+                          re.I)
+# Names of elements whose articles are not the page's own.
+_GUEST_NAMES = re.compile(
+    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|related|replies"
+    r"|sponsor\w*)(?:$|[\s_-])", re.I)
 _ARTICLE_TAGS = {"article", "main"}
 # Elements that can hold blocks; their ends are tracked.
 _HOLDERS = _ASIDE_TAGS | _ARTICLE_TAGS | {
@@ -53,7 +60,7 @@ _BREAKS = _HOLDERS | {
     "summary", "option", "legend", "thead", "tbody", "tfoot"}
 
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
@@ -72,16 +79,35 @@ class Block(NamedTuple):
     aside: bool   # inside an element that holds boilerplate
 
 
+class Named:
+    """An element whose names say that it holds boilerplate.
+
+    Layouts carry such names too, so they do not count for an element that is
+    or holds the page's main part or one of its articles.  Comments and teasers
+    are often articles as well: an element named so keeps its mark, unless no
+    article elsewhere on the page has content.
+    """
+
+    def __init__(self, guest: bool):
+        self.guest = guest
+        self.main = self.article = False
+
+    def aside(self, content_elsewhere: bool) -> bool:
+        return not (self.main or self.article and not (
+            self.guest and content_elsewhere))
+
+
 class Place(NamedTuple):
     tag: str
     article: int
     aside: bool
+    named: tuple[Named, ...]  # enclosing elements with names of boilerplate
 
 
 def blocks_of(html: str) -> list[Block]:
     """Blocks of a page in order, character references decoded."""
-    blocks: list[Block] = []
-    places = [Place("", 0, False)]
+    found_blocks: list[tuple[Block, tuple[Named, ...]]] = []
+    places = [Place("", 0, False, ())]
     parts: list[str] = []
     articles = link_chars = links = 0
 
@@ -89,8 +115,9 @@ def blocks_of(html: str) -> list[Block]:
         nonlocal link_chars
         text = " ".join("".join(parts).split())
         if text:
-            blocks.append(Block(text, link_chars, places[-1].article,
-                                places[-1].aside))
+            place = places[-1]
+            found_blocks.append((Block(text, link_chars, place.article,
+                                       place.aside), place.named))
         parts.clear()
         link_chars = 0
 
@@ -119,17 +146,30 @@ def blocks_of(html: str) -> list[Block]:
             if depth:
                 del places[depth:]
             continue
-        _, article, aside = places[-1]
+        _, article, aside, named = places[-1]
+        names = _OTHER_NAMES.sub("", " ".join(
+            n.strip("\"'") for n in _NAMES.findall(attributes)))
+        if tag != "body" and _ASIDE_NAMES.search(names):
+            named += (Named(bool(_GUEST_NAMES.search(names))),)
+        aside = aside or tag in _ASIDE_TAGS or tag == "header" and not article
         if tag in _ARTICLE_TAGS:
             articles += 1
             article = articles
-        names = " ".join(n.strip("\"'") for n in _NAMES.findall(attributes))
-        aside = aside or tag in _ASIDE_TAGS or (
-            tag == "header" and not article) or (
-            tag != "body" and bool(_ASIDE_NAMES.search(names)))
-        places.append(Place(tag, article, aside))
+            if not aside:
+                for element in named:
+                    element.main |= tag == "main"
+                    element.article = True
+        places.append(Place(tag, article, aside, named))
     close()
-    return blocks
+    elsewhere = any(
+        element.guest and element.article
+        for _, named in found_blocks for element in named) and any(
+        block.article and decide(block) and not any(
+            element.guest for element in named)
+        for block, named in found_blocks)
+    return [block._replace(aside=True) if any(
+        element.aside(elsewhere) for element in named) else block
+        for block, named in found_blocks]
 
 
 def decide(block: Block) -> bool | None:

@@ -69,6 +69,26 @@ def test_main_text_rules(spark):
     assert [r.text for r in extract(pages).collect()] == ["", "", "<"]
 
 
+def test_layout_names_do_not_hide_articles():
+    long = ("It was the best of the days that we had in the town. " * 4).strip()
+    for page in (
+            f"<div class='content has-sidebar'><p>{long}</div>",
+            f"<div class='page no-sidebar'><p>{long}</div>",
+            f"<div class='layout with_left_sidebar'><p>{long}</div>",
+            f"<div class='sidebar-page'><article><p>{long}</article></div>",
+            f"<div id='related'><article><p>{long}</article></div>",
+            f"<main class='widget'><p>{long}</main>",
+            f"<article class='post social'><p>{long}</article>",
+            f"<svg width='1' /><p>{long}",
+            f"<svg><path d='M0'/></svg><p>{long}"):
+        assert main_text(page) == long, page
+    for other in (f"<div class='sidebar no-print'><p>{long}</div>",
+                  f"<ol class='comments'><li><article><p>{long}</article></ol>",
+                  f"<nav class='menu'><article><p>{long}</article></nav>"):
+        assert main_text(f"<article><p>{long}</article>{other}") == long, other
+        assert main_text(f"<main><p>{long}{other}</main>") == long, other
+
+
 SEEDS = [
     ("a@b.c_d@e.f x..y@z.io", "email"), ("1.2.3.4.5.6.7.8 999.1.1.1", "ip"),
     ("4111 1111-1111 1111, 4111111111111112", "card"),
