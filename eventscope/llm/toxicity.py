@@ -4,7 +4,8 @@ Insults hide behind digits and signs ("1d10t"), spaced letters ("i d i o t")
 and drawn-out letters ("idiooot").  A disguised word is read as the output of
 a noisy channel: every character is a lattice column of letters it may stand
 for, or of nothing.  A Viterbi search finds the spelling that a character
-language model, counted over the whole corpus, and the channel make likeliest.
+language model, counted over the whole corpus, and the channel make likeliest.  Spaced
+letters do not tell where words end, so they are searched for insults instead.
 
 Restored and plain words are then looked up in a lexicon learnt from labelled
 documents.  A word's weight is the share of toxic documents among those that
@@ -52,7 +53,8 @@ SIGN_COST, DOUBLE_COST, RUN_COST, SEPARATOR_COST = 1.0, 2.5, 0.5, 0.1
 SYMBOLS = 28
 MAX_WORDS = 300_000
 
-_SPACED = re.compile(r"(?<!\S)[^\W_](?:[ ._*-][^\W_]){2,}(?=\W|$)")
+_LETTER = r"(?:[^\W_]|[@$!|+(])"  # or a sign that may stand for one
+_SPACED = re.compile(rf"(?<!\S){_LETTER}(?:[ ._*-]{_LETTER}){{2,}}(?=\W|$)")
 _DRAWN_OUT = re.compile(r"([^\W\d_])\1\1")
 _INNER_SIGN = re.compile(r"[0-9@$!|+(](?=.*[^\W\d_])|(?<=[^\W\d_])[0-9@$]")
 _INNER_BREAK = re.compile(r"[^\W\d_][._*-]+[^\W\d_]")
@@ -129,6 +131,8 @@ class WordWeights(dict):
     def __init__(self, lexicon: dict[str, float], model: np.ndarray):
         super().__init__()
         self.lexicon, self.model = lexicon, model
+        self.beginnings = {word[:end] for word in lexicon if len(word) > 2
+                           for end in range(1, len(word) + 1)}
 
     def weigh(self, word: str) -> float:
         plain = word.lower().strip(_EDGES)
@@ -147,12 +151,38 @@ class WordWeights(dict):
             self[word] = weight
         return weight
 
+    def words_in(self, letters: str) -> list[str]:
+        """Words of the lexicon that letters without word ends can spell.
+
+        Signs may stand for letters and letters may be drawn out.  Where words
+        overlap, the first counts, and the longest of those that start there.
+        """
+        letters, words, start = letters.lower(), [], 0
+        while start < len(letters):
+            spelled, after, longest = {""}, start + 1, ""
+            for end in range(start, len(letters)):
+                options = DISGUISES.get(letters[end], letters[end])
+                spelled = {word + letter for word in spelled
+                           for letter in options
+                           if word + letter in self.beginnings} | {
+                    word for word in spelled if word and word[-1] in options}
+                if not spelled:
+                    break
+                known = [word for word in spelled
+                         if len(word) > 2 and word in self.lexicon]
+                if known:
+                    after, longest = end + 1, max(
+                        known, key=lambda word: (len(word), word))
+            words += [longest] * bool(longest)
+            start = after
+        return words
+
     def evidence(self, text: str) -> tuple[float, float]:
         """Weight of a text's toxic words in all, and per word of the text."""
         words = text.split()
         found = sum(map(self.__getitem__, words))
         for spaced in _SPACED.findall(text):
-            found += self.lexicon.get(restore(spaced, self.model), 0.0)
+            found += sum(map(self.lexicon.get, self.words_in(spaced[::2])))
         return (float(np.log1p(found)),
                 float(np.log1p(1000 * found / (len(words) + 20))))
 

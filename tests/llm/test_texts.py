@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,17 @@ def test_disguised_words_are_restored(spark, babble):
         assert toxicity.restore(word, model) == meant
 
 
+def test_spaced_insults_are_found_among_other_letters():
+    # made-up lexicon and texts; all letters are equally likely
+    level = np.zeros([toxicity.SYMBOLS] * 3)
+    weights = toxicity.WordWeights({"stupid": 0.9, "idiot": 0.8}, level)
+    for text, found in (("you are a s t u p i d man", 0.9),
+                        ("$ t u p 1 d", 0.9), ("an i d ! o o o t !", 0.8),
+                        ("y o u s t u p i d i d i o t", 1.7),
+                        ("a b c d 1 2 3", 0.0), ("s t u p o r", 0.0)):
+        assert weights.evidence(text)[0] == pytest.approx(np.log1p(found)), text
+
+
 def test_main_text_rules(spark):
     long = "It was the best of the days that we had in the town. " * 4
     page = (f"<title>x</title><nav><a href='/'>Home</a></nav><article><h1>A &amp; B"
