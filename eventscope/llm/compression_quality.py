@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from eventscope.llm.arrow_tasks import map_slices
 from eventscope.llm.labelled import (fit_logistic, in_fold, labelled_sample,
                                      probability)
+from eventscope.sources.sinks import save_table
 from eventscope.sources.tables import table_path
 
 DICTIONARY_BYTES = 65_536
 BLOCK_BYTES = 1024
 THRESHOLD = 0.3
-# The model is fitted on so many labelled texts per class, and on the first
-# ``TRAIN_CHARS`` characters of each.  Scoring always reads whole texts.
+# The model is fitted on so many labelled texts per class.
 PER_CLASS = 3000
-TRAIN_CHARS = 20_000
+# A dictionary is built from so many blocks of a text, spread over all of it.
+TEXT_BLOCKS = 20
 
 
 def _blocks(text: str) -> list[bytes]:
@@ -59,30 +60,55 @@ class SizeFeatures:
                 10 * lean * length]
 
 
-def _dictionary(texts: list[str]) -> bytes:
+def _dictionary(blocks: list[bytes]) -> bytes:
     """A zstandard dictionary; empty when there is too little text for one."""
-    blocks = [block for text in texts for block in _blocks(text)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, blocks).as_bytes()
     except zstandard.ZstdError:
         return b""
 
 
+def _spread_blocks(texts: DataFrame) -> list[bytes]:
+    """At most ``TEXT_BLOCKS`` blocks from all parts of each text."""
+    def start():
+        def work(texts):
+            yield {"block": [
+                block for blocks in map(_blocks, texts)
+                for block in blocks[::-(-len(blocks) // TEXT_BLOCKS) or 1]]}
+        return work
+
+    rows = map_slices(texts.select("text"), start, "block binary").orderBy(
+        F.xxhash64("block"), "block").collect()
+    return [bytes(row.block) for row in rows]
+
+
 def learn(sample: DataFrame) -> tuple[bytes, bytes, np.ndarray]:
     """Fit dictionaries and curve on a sample from ``labelled_sample``.
 
-    The sample reaches the driver, so the caller bounds it.  With labels of
-    one kind only, every text scores that label's share.
+    One half of the texts makes the dictionaries, the other fits the curve.
+    Blocks and features of the sample reach the driver, so the caller bounds
+    it.  With labels of one kind only, every text scores that label's share.
     """
-    rows = sample.select("label", "stands_for", F.col("text").substr(
-        1, TRAIN_CHARS).alias("start")).orderBy(F.xxhash64("start")).collect()
-    builders, judges = rows[::2], rows[1::2]
-    good, bad = (_dictionary([r.start for r in builders if r.label == label])
-                 for label in (1, 0))
-    features = SizeFeatures(good, bad)([r.start for r in judges])
-    labels = np.array([r.label for r in judges], float)
-    return good, bad, fit_logistic(features, labels, np.array(
-        [r.stands_for for r in judges], float))
+    builds = F.xxhash64(F.lit("half"), "text") % 2 == 0
+    good, bad = (_dictionary(_spread_blocks(
+        sample.filter(builds & (F.col("label") == label))))
+        for label in (1, 0))
+    shared = sample.sparkSession.sparkContext.broadcast((good, bad))
+
+    def start():
+        features = SizeFeatures(*shared.value)
+
+        def work(labels, stands_for, texts):
+            yield {"label": labels, "stands_for": stands_for,
+                   "features": features(texts).tolist()}
+        return work
+
+    rows = map_slices(
+        sample.filter(~builds).select("label", "stands_for", "text"), start,
+        "label int, stands_for double, features array<double>").toPandas()
+    return good, bad, fit_logistic(
+        np.array(rows["features"].tolist()).reshape(-1, 6),
+        rows["label"].to_numpy(float), rows["stands_for"].to_numpy(float))
 
 
 def score(spark: SparkSession, docs: DataFrame,
@@ -112,8 +138,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learnt from labels of the other folds."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    model = learn(labelled_sample(docs, labels, "quality", held_out(),
-                                  PER_CLASS))
+    model = learn(save_table(spark, labelled_sample(
+        docs, labels, "quality", held_out(), PER_CLASS), "quality_sample"))
     return score(spark, docs, model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))

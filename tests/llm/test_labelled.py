@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventscope.llm import toxicity
+from eventscope.llm import compression_quality, toxicity
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +32,19 @@ def test_scores_keep_the_natural_mix_of_labels(spark, insulted, monkeypatch):
         score = toxicity.score(spark, plain, model).first().toxicity
         # 14% of all texts are toxic without the insult, 78.4% clean without it
         assert score == pytest.approx(0.14 / (0.14 + 0.784), abs=0.05)
+
+
+def test_quality_is_learnt_from_whole_texts(spark, babble):
+    # made-up texts that differ only after their first 20,000 characters
+    rows = [(i, babble(i, 5000) + (babble(100 + i, 5000) if i % 2 else
+                                   f" buy {i} cheap pills now!" * 1000),
+             i % 2, 1.0) for i in range(60)]
+    sample = spark.createDataFrame(
+        rows, "doc_id long, text string, label int, stands_for double")
+    model = compression_quality.learn(sample)
+    texts = spark.createDataFrame(
+        [(1, babble(900, 10_000)), (2, rows[0][1].replace(" 0 ", " 99 "))],
+        "doc_id long, text string")
+    scores = {row.doc_id: row.score for row in
+              compression_quality.score(spark, texts, model).collect()}
+    assert scores[1] > 0.7 and scores[2] < 0.3
