@@ -48,3 +48,14 @@ def test_quality_is_learnt_from_whole_texts(spark, babble):
     scores = {row.doc_id: row.score for row in
               compression_quality.score(spark, texts, model).collect()}
     assert scores[1] > 0.7 and scores[2] < 0.3
+
+
+def test_quality_scores_keep_the_natural_mix_of_labels(spark, babble):
+    # made-up texts that do not tell their label; good ones stand for six
+    sample = spark.createDataFrame(
+        [(i, babble(i), i % 2, 6.0 if i % 2 else 1.0) for i in range(400)],
+        "doc_id long, text string, label int, stands_for double")
+    scores = compression_quality.score(
+        spark, sample, compression_quality.learn(sample))
+    mean = scores.agg({"score": "avg"}).first()[0]
+    assert mean == pytest.approx(6 / 7, abs=0.06)
