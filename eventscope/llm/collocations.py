@@ -38,9 +38,9 @@ TOP_PHRASES = 2000
 SHARDS = 5
 
 # Bytes of text that a task splits into words at once.
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 # Hashes that a task combines before it sends them on.
-TASK_HASHES = 16_000_000
+TASK_HASHES = 4_000_000
 # The union of the shards' frequent phrases is a bitmap of 2 ** this many bits.
 FILTER_BITS = 27
 
