@@ -30,7 +30,7 @@ TOP_TERMS = 200
 # Shares are whole parts of this number, so that every result is exact.
 SCALE = 1_000_000_000
 
-SLICE_BYTES = 32 << 20
+SLICE_BYTES = 16 << 20
 
 # Letters of a term as they are compared; 0 for every byte between terms.
 FOLDED = np.zeros(256, np.uint8)
