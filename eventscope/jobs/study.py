@@ -12,7 +12,8 @@ from eventscope.jobs import sample as sample_jobs
 from eventscope.jobs import spells as spell_jobs
 from eventscope.operators import cleaning as cl
 from eventscope.operators import describe as ds
-from eventscope.plans.presets import CORR_VARIABLES
+from eventscope.operators.matching import nearest_match
+from eventscope.plans.presets import CORR_VARIABLES, LONG_RUN_OUTCOMES
 from eventscope.sources.sinks import save_table
 from eventscope.sources.tables import read_table
 
@@ -45,6 +46,34 @@ def event_study_sample(spark: SparkSession, base: str) -> DataFrame:
     return save_table(spark, sample, "event_study_sample")
 
 
+def matched_cohort_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Each PE-backed event beside the most similar event without PE.
+
+    The control has the same industry and year and the nearest firm size.
+    ``diff_t0`` to ``diff_t3`` are the event's long-run changes minus the
+    control's.  Whether their means differ from zero is tested, and the tests
+    are written as the table ``matched_cohort_tests``.
+    """
+    sample = read_table(spark, base, "study_sample",
+                        ["event_id", "indu", "year", "pe_yes", "ln_asset",
+                         *LONG_RUN_OUTCOMES])
+    backed = cl.subsample(sample, "pe_yes", 1)
+    others = cl.subsample(sample, "pe_yes", 0)
+    matches = nearest_match(spark, backed, others, ["indu", "year"],
+                            "ln_asset", "event_id")
+    controls = others.select(F.col("event_id").alias("match"), *[
+        F.col(c).alias(f"control_{c}") for c in LONG_RUN_OUTCOMES])
+    diffs = {c: c.replace("lr_", "diff_") for c in LONG_RUN_OUTCOMES}
+    effect = save_table(spark, backed.join(matches, "event_id", "left").join(
+        controls, "match", "left").select(
+        "event_id", F.col("match").alias("control_id"), "gap", *[
+            (F.col(c) - F.col(f"control_{c}")).alias(diff)
+            for c, diff in diffs.items()]), "matched_cohort")
+    save_table(spark, ds.ttest_one_sample(effect, list(diffs.values())),
+               "matched_cohort_tests")
+    return effect
+
+
 def _melt(df: DataFrame, section: str, item: str, group, stats: list[str]
           ) -> DataFrame:
     g = (F.col(group) if isinstance(group, str) else group).cast("string")
