@@ -14,7 +14,7 @@ from eventscope.operators import cleaning as cl
 from eventscope.operators import describe as ds
 from eventscope.operators.matching import nearest_match
 from eventscope.plans.presets import CORR_VARIABLES, LONG_RUN_OUTCOMES
-from eventscope.sources.sinks import save_table
+from eventscope.sources.sinks import rewrite_table, save_table
 from eventscope.sources.tables import read_table
 
 
@@ -64,13 +64,13 @@ def matched_cohort_effect(spark: SparkSession, base: str) -> DataFrame:
     controls = others.select(F.col("event_id").alias("match"), *[
         F.col(c).alias(f"control_{c}") for c in LONG_RUN_OUTCOMES])
     diffs = {c: c.replace("lr_", "diff_") for c in LONG_RUN_OUTCOMES}
-    effect = save_table(spark, backed.join(matches, "event_id", "left").join(
+    effect = rewrite_table(spark, backed.join(matches, "event_id", "left").join(
         controls, "match", "left").select(
         "event_id", F.col("match").alias("control_id"), "gap", *[
             (F.col(c) - F.col(f"control_{c}")).alias(diff)
             for c, diff in diffs.items()]), "matched_cohort")
-    save_table(spark, ds.ttest_one_sample(effect, list(diffs.values())),
-               "matched_cohort_tests")
+    rewrite_table(spark, ds.ttest_one_sample(effect, list(diffs.values())),
+                  "matched_cohort_tests")
     return effect
 
 

@@ -1,25 +1,29 @@
 """Writing result tables.
 
-Every write goes to a folder of its own (``.../<name>/v=<version>``), so a
-job never overwrites or deletes a path that someone may be reading.  A table
-"replaced in place" is a new version; readers take the newest version.
-Versions sort by time, so the newest one is the largest name.
+Every write goes to a folder of its own (``.../<name>/v=<version>``), so a job
+never overwrites or deletes a path that someone may be reading.
+
+Stage tables (``save_table``) are read back by the job that wrote them.  Tables
+that later jobs read by name are published: once all files of a version are
+there, its name is added to the table's log, and readers take the newest name in
+the log.  A write that breaks off leaves no name, so the last complete version
+stays the current one.
 """
 
 from __future__ import annotations
 
-import re
 import time
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from eventscope.session import output_dir, run_id
 
-_VERSION = re.compile(r"/v=([0-9a-z_]+)/")
-
 
 def _new_version() -> str:
+    """A name that sorts after those of all earlier versions."""
     return f"{time.time_ns():020d}_{run_id()}"
 
 
@@ -36,20 +40,31 @@ def write_version(df: DataFrame, root: str, name: str,
     return path
 
 
+def _log(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}/versions"
+
+
+def publish(spark: SparkSession, path: str, root: str, name: str) -> None:
+    """Make the completely written version at ``path`` the current one."""
+    version = path.rsplit("/v=", 1)[-1]
+    spark.createDataFrame([(version,)], "version string").coalesce(1) \
+        .write.mode("append").json(_log(root, name))
+
+
 def current_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """Path of the newest version of table ``name``; None when absent."""
+    """Path of the newest published version of ``name``; None when absent."""
     try:
-        files = spark.read.parquet(f"{root.rstrip('/')}/{name}").inputFiles()
-    except Exception:
-        return None
-    versions = sorted({m.group(1) for f in files
-                       for m in [_VERSION.search(f)] if m})
-    if not versions:
+        versions = spark.read.schema("version string").json(_log(root, name))
+    except AnalysisException:      # nothing was published yet
         return None
-    return f"{root.rstrip('/')}/{name}/v={versions[-1]}"
+    newest = versions.agg(F.max("version")).first()[0]
+    return newest and f"{root.rstrip('/')}/{name}/v={newest}"
 
 
-def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+def read_current(spark: SparkSession, name: str, root: str | None = None
+                 ) -> DataFrame:
+    """The newest published version of table ``name``."""
+    root = root or output_dir(spark)
     path = current_version(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"no version of table {name} under {root}")
@@ -69,19 +84,19 @@ def save_table(spark: SparkSession, df: DataFrame, name: str,
 
 def rewrite_table(spark: SparkSession, df: DataFrame, name: str,
                   root: str | None = None) -> DataFrame:
-    """Replace table ``name`` by ``df``: write a new version, then read it.
+    """Replace table ``name`` by ``df`` and return the table just written.
 
-    The previous version stays untouched while the new one is written, so a
-    reader of the old version is never disturbed and a rerun that computes
-    the same rows yields the same table.
+    ``df`` may read the current version.  Readers see that one until the new
+    version is complete, and keep it if the write breaks off.
     """
-    return save_table(spark, df, name, root)
+    root = root or output_dir(spark)
+    path = write_version(df, root, name)
+    publish(spark, path, root, name)
+    return spark.read.parquet(path)
 
 
 def write_tables(spark: SparkSession, results: Mapping[str, DataFrame],
-                 root: str | None = None, fmt: str = "parquet"
-                 ) -> dict[str, str]:
-    """Save several named result tables; returns name -> written path."""
-    base = root or output_dir(spark)
-    return {name: write_version(df, base, name, fmt)
+                 root: str | None = None) -> dict[str, DataFrame]:
+    """Publish several named result tables and return them read back."""
+    return {name: rewrite_table(spark, df, name, root)
             for name, df in results.items()}

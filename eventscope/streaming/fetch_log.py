@@ -1,31 +1,19 @@
 """Latest fetch state per URL, maintained incrementally from the fetch log.
 
-The fetch log is read as a file stream (times without a zone are read as
-session-zone timestamps, as everywhere else).  A streaming aggregate keeps one
-state row per URL in Spark's state store; each micro-batch emits only the
-URLs it changed (update mode), and ``foreachBatch`` appends them, tagged
-with the batch id, to a change table.  The current state is the newest
-change of each URL.  The checkpoint holds the source offsets and the state,
-so a stopped stream resumes exactly where it was and never counts a file
-twice.
-
 Ordering rules: the latest ``fetched_at`` wins, and on equal times the
 larger status; a late row with an older time never replaces a newer state.
 Both follow from keeping ``max(struct(fetched_at, status))``, which is
-order-independent, so any batching gives the batch result.
+order-independent, so any batching gives the batch result.  Times without a
+zone are read as session-zone timestamps, as everywhere else.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.session import output_dir
-
-STATE_COLUMNS = ["url", "n_fetches", "last_fetched_at", "last_status",
-                 "ever_ok", "has_content"]
+from eventscope.streaming.keyed_state import (
+    read_stream, stream_folder, update_state)
 
 
 def fetch_state(log: DataFrame) -> DataFrame:
@@ -42,14 +30,6 @@ def fetch_state(log: DataFrame) -> DataFrame:
              "ever_ok", "has_content")
 
 
-def stream_folder(spark: SparkSession, source: str, name: str = "fetch_state"
-                  ) -> str:
-    """Checkpoint and change-table folder of one source, stable across runs
-    so that a restart resumes the same stream."""
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
-    return f"{output_dir(spark)}/streams/{name}-{tag}"
-
-
 def run_fetch_state(spark: SparkSession, source_dir: str,
                     file_glob: str = "*.parquet",
                     files_per_batch: int = 100,
@@ -60,33 +40,10 @@ def run_fetch_state(spark: SparkSession, source_dir: str,
 
     Calling it again later picks up only files that arrived in between.
     """
-    folder = folder or stream_folder(spark, f"{source_dir}/{file_glob}")
-    schema = spark.read.option("pathGlobFilter", file_glob) \
-        .parquet(source_dir).schema
-    # a file stream takes a single file only where the path is a pattern
-    log = spark.readStream.schema(schema) \
-        .option("pathGlobFilter", file_glob) \
-        .option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(f"{source_dir[:-1]}[{source_dir[-1]}]") \
-        .select("url", F.col("fetched_at").cast("timestamp")
-                .alias("fetched_at"), "status", "content")
-    changes = f"{folder}/changes"
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append") \
-            .partitionBy("batch_id").parquet(changes)
-
-    query = fetch_state(log).writeStream.outputMode("update") \
-        .option("checkpointLocation", f"{folder}/checkpoint") \
-        .foreachBatch(append).trigger(availableNow=True).start()
-    query.awaitTermination()
+    folder = folder or stream_folder(spark, f"{source_dir}/{file_glob}",
+                                     "fetch_state")
+    log = read_stream(spark, source_dir, file_glob, files_per_batch).select(
+        "url", F.col("fetched_at").cast("timestamp").alias("fetched_at"),
+        "status", "content")
+    update_state(spark, fetch_state(log), "url", folder)
     return folder
-
-
-def current_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Newest change per URL from the change table."""
-    changes = spark.read.parquet(f"{folder}/changes")
-    latest = changes.groupBy("url").agg(F.max_by(
-        F.struct(*STATE_COLUMNS[1:]), "batch_id").alias("s"))
-    return latest.select("url", *[F.col(f"s.{c}").alias(c)
-                                  for c in STATE_COLUMNS[1:]])

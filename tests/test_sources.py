@@ -8,6 +8,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from eventscope.sources.sinks import (
+    current_version, read_current, rewrite_table, write_tables)
 from eventscope.sources.tables import read_table, scan_period_panel
 
 
@@ -34,3 +36,27 @@ def test_period_panel_round_trip(spark, sf001):
 def test_period_panel_needs_an_offset(spark):
     with pytest.raises(ValueError):
         scan_period_panel(spark, {})
+
+
+def test_a_broken_write_leaves_the_last_version(spark, tmp_path):
+    root = str(tmp_path)
+    assert current_version(spark, root, "t") is None
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, "t", root)
+    rewrite_table(spark, spark.range(3), "t", root)
+    old = read_current(spark, "t", root)
+    breaks = spark.range(100, numPartitions=4).withColumn("bad", F.when(
+        F.col("id") == 99, F.raise_error(F.lit("out of disk"))))
+    with pytest.raises(Exception, match="out of disk"):
+        rewrite_table(spark, breaks, "t", root)
+    assert read_current(spark, "t", root).count() == 3
+    # a new version may be made from the one that it replaces
+    rewrite_table(spark, old.union(old), "t", root)
+    assert read_current(spark, "t", root).count() == 6 and old.count() == 3
+
+
+def test_result_tables_are_found_by_name(spark, tmp_path):
+    written = write_tables(spark, {"a": spark.range(2), "b": spark.range(5)},
+                           str(tmp_path))
+    assert {n: df.count() for n, df in written.items()} == {"a": 2, "b": 5}
+    assert read_current(spark, "b", str(tmp_path)).count() == 5

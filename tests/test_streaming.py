@@ -1,4 +1,4 @@
-"""Fetch-log stream: equals the batch aggregate under any batching, keeps
+"""Streams over the fetch log and the holder lists: each equals the batch aggregate under any batching, keeps
 newer states against late rows, and resumes without double counting."""
 
 from __future__ import annotations
@@ -11,10 +11,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from eventscope.jobs.streams import fetch_log_stream
-from eventscope.streaming.fetch_log import (
-    current_state, fetch_state, run_fetch_state)
-from tests.conftest import assert_same
+from eventscope.jobs.streams import fetch_log_stream, pe_position_stream
+from eventscope.sources.tables import read_table
+from eventscope.streaming.fetch_log import fetch_state, run_fetch_state
+from eventscope.streaming.keyed_state import current_state
+from eventscope.streaming.positions import run_positions
+from tests.conftest import assert_same, duck
 
 
 def _write(folder, name, rows):
@@ -73,3 +75,64 @@ def test_stream_job_reads_a_table_of_part_files(spark, sf001):
     log.limit(5).write.mode("append").parquet(path)  # a new part arrives
     assert_same(fetch_log_stream(spark, tables),
                 fetch_state(spark.read.parquet(path)).toPandas())
+
+
+POSITIONS_SQL = """
+WITH pe AS (SELECT DISTINCT holder FROM investor_registry
+            WHERE investor_type IN ('PE', 'VC', '战略投资者')),
+lists AS (SELECT DISTINCT stock_code, snapshot_date,
+                 unnest(string_split(holder_names, ';')) AS holder
+          FROM holder_snapshots WHERE holder_names IS NOT NULL)
+SELECT stock_code, holder, min(snapshot_date) AS entered,
+       max(snapshot_date) AS last_seen, count(*) AS n_quarters,
+       max(snapshot_date) = max(latest) AS still_held
+FROM lists JOIN pe USING (holder) JOIN (
+    SELECT stock_code, max(snapshot_date) AS latest FROM lists GROUP BY ALL)
+    USING (stock_code)
+GROUP BY stock_code, holder
+"""
+
+
+def test_positions_in_any_order_and_over_restarts(spark, odd_dir, sf001):
+    for base in (odd_dir, sf001):
+        registry = read_table(spark, base, "investor_registry")
+        lists = spark.read.parquet(os.path.join(
+            base, "holder_snapshots.parquet")).toPandas().sample(
+            frac=1, random_state=1)
+        src = tempfile.mkdtemp(prefix="lists-", dir="/tmp")
+        state = tempfile.mkdtemp(prefix="positions-", dir="/tmp")
+        third = len(lists) // 3
+        for i, files in enumerate(((0, 1), (2, 3))):
+            for k in files:   # the last file repeats rows of the first
+                part = lists.iloc[k * third:(k + 1) * third] if k < 3 else \
+                    pd.concat([lists.iloc[3 * third:], lists.iloc[:50]])
+                part.to_parquet(os.path.join(src, f"{k}.parquet"))
+            found = run_positions(spark, src, registry, 1, state)
+            if i == 0:
+                early = found.toPandas()
+        assert_same(found, duck(base, POSITIONS_SQL))
+        assert len(early) <= found.count()
+
+
+def test_newer_list_closes_a_position_and_late_one_moves_the_entry(spark):
+    registry = spark.createDataFrame(
+        [(1, "A", "PE", None)], "row_ord long, holder string, "
+        "investor_type string, nature string")
+    src = tempfile.mkdtemp(prefix="lists-", dir="/tmp")
+    state = tempfile.mkdtemp(prefix="positions-", dir="/tmp")
+    q = [dt.date(2020, 3, 31), dt.date(2020, 6, 30), dt.date(2020, 9, 30)]
+    steps = [((q[1], "X;A"), (q[1], q[1], 1, True)),
+             ((q[2], "X"), (q[1], q[1], 1, False)),
+             ((q[0], "A"), (q[0], q[1], 2, False)),
+             ((q[2], None), (q[0], q[1], 2, False))]
+    for i, ((day, names), want) in enumerate(steps):
+        pd.DataFrame({"stock_code": ["1"], "snapshot_date": [day],
+                      "holder_names": pd.Series([names], dtype="string")}
+                     ).to_parquet(os.path.join(src, f"{i}.parquet"))
+        row, = run_positions(spark, src, registry, folder=state).collect()
+        assert tuple(row)[2:] == want
+
+
+def test_position_job_resumes(spark, sf001):
+    first = pe_position_stream(spark, sf001).toPandas()
+    assert_same(pe_position_stream(spark, sf001), first)
