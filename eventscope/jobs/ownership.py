@@ -6,9 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from eventscope.operators import ownership as own
 from eventscope.operators import registry as reg
-from eventscope.sources.sinks import save_table
+from eventscope.sources import workbooks as wb
+from eventscope.sources.sinks import save_table, write_tables
 from eventscope.sources.tables import read_table
 
+# The sheet of an investor workbook that lists the investors, the row with its
+# headers, the note that may end it, and its columns.
+INVESTOR_SHEET = "股东"
+INVESTOR_HEADER_ROW = 4
+INVESTOR_FOOTER = "数据来源：示例数据库"
+INVESTOR_COLUMNS = {"股东": "holder string", "类型": "investor_type string",
+                    "性质": "nature string", "成立日期": "founded date",
+                    "注册资本": "capital double"}
+
 
 def _registry(spark, base):
     return read_table(spark, base, "investor_registry",
@@ -51,3 +61,25 @@ def build_investor_registry(spark: SparkSession, base: str) -> DataFrame:
                        ["row_ord", "holder", "investor_type", "nature",
                         "source_file"])
     return save_table(spark, reg.build_registry(lists), "investor_registry")
+
+
+def scan_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """Every row of the investor workbooks, and the files that can't be read."""
+    return wb.scan_workbooks(
+        read_table(spark, base, "investor_workbooks"), INVESTOR_COLUMNS,
+        INVESTOR_SHEET, INVESTOR_HEADER_ROW, INVESTOR_FOOTER)
+
+
+def import_investor_workbooks(spark: SparkSession, base: str) -> DataFrame:
+    """The typed investor registry of the workbooks tagged by their names.
+
+    Publishes it as ``investor_workbook_registry``, and the files that can't be
+    read with their reasons as ``unreadable_workbooks``.
+    """
+    rows = save_table(spark, reg.tag_by_filename(scan_workbooks(spark, base)),
+                      "investor_workbook_rows")
+    return write_tables(spark, {
+        "unreadable_workbooks": rows.filter("problem IS NOT NULL").select(
+            "source_file", "problem"),
+        "investor_workbook_registry": rows.filter("problem IS NULL").drop(
+            "problem")})["investor_workbook_registry"]
