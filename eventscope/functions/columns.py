@@ -36,15 +36,6 @@ def parse_date(col, formats: Iterable[str] = DATE_FORMATS) -> Column:
     return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
-def format_date(col, style: str = "yyyy-MM-dd") -> Column:
-    """Date -> text in the given pattern (for export only)."""
-    return F.date_format(_c(col), style)
-
-
-def report_year(col) -> Column:
-    return F.year(_c(col))
-
-
 def quarter_end(col) -> Column:
     """Last day of the calendar quarter that contains the date."""
     return F.last_day(F.add_months(F.trunc(_c(col), "quarter"), 2))
@@ -76,19 +67,6 @@ def split_holders(col, sep: str = ";") -> Column:
     return F.filter(F.split(_c(col), sep), lambda x: x != F.lit(""))
 
 
-def first_quoted(col) -> Column:
-    """Text strictly between the first two double quotes.
-
-    Empty when fewer than two quotes are present, NULL when the input is NULL.
-    """
-    return F.regexp_extract(_c(col), r'"([^"]*)"', 1)
-
-
-def document_locator(prefix: str, col, suffix: str = "") -> Column:
-    """Plain concatenation used for stored-document paths."""
-    return F.concat(F.lit(prefix), _c(col), F.lit(suffix))
-
-
 def row_sum(cols: Iterable) -> Column:
     """Sum across columns skipping NULLs; all NULL gives 0."""
     arr = F.array(*[_c(c).cast("double") for c in cols])
@@ -96,12 +74,6 @@ def row_sum(cols: Iterable) -> Column:
                        lambda acc, x: acc + F.coalesce(x, F.lit(0.0)))
 
 
-def count_present(cols: Iterable) -> Column:
-    """Number of non-NULL values across the columns."""
-    return sum((F.when(_c(c).isNotNull(), 1).otherwise(0) for c in cols),
-               F.lit(0))
-
-
 def safe_ratio(a, b, default: float = 0.0) -> Column:
     """a / b where 0 / 0 gives ``default`` and x / 0 (x != 0) gives NULL."""
     a, b = _c(a), _c(b)

@@ -7,6 +7,8 @@ the executors.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -133,42 +135,56 @@ def paired_ttest(spark: SparkSession, base: str) -> DataFrame:
     return pca.paired_tests(period_diff(spark, base))
 
 
+def _section(df: DataFrame, variant: str, section: str, key: str,
+             statistics: list[str]) -> DataFrame:
+    """Rows of one result table as (variant, section, t, key, ..., value)."""
+    t = F.col("t") if key != "pair" else F.lit(None)
+    names = df.select(F.lit(variant).alias("variant"),
+                      F.lit(section).alias("section"),
+                      t.cast("int").alias("offset"),
+                      F.col(key).cast("string").alias("key"),
+                      *[F.col(s).cast("double").alias(f"_{s}")
+                        for s in statistics])
+    long = names.unpivot(["variant", "section", "offset", "key"],
+                         [f"_{s}" for s in statistics], "statistic", "value")
+    return long.withColumn("statistic", F.substring("statistic", 2, 99)) \
+        .withColumnRenamed("offset", "t")
+
+
 def performance_study(spark: SparkSession, base: str) -> DataFrame:
     """The whole study as one tidy table of (variant, section, t, key,
-    statistic, value): adequacy per offset, retained variance, and the
-    paired tests of adjacent changes, unrotated and rotated."""
+    statistic, value).
+
+    Per offset: descriptives of the indicators, adequacy tests, variance shares
+    of the components and the weight of each indicator in them (``key`` is
+    ``component:indicator``).  Then the paired tests of adjacent changes.
+    Components and tests come unrotated and rotated.
+    """
     rows = _rows(spark, base)
     fits = _fits(spark, base, rows)
-    parts = []
-    ad = pca.adequacy_table(spark, fits)
-    for stat in ("n", "kmo", "chi2", "p_upper", "p_value"):
-        parts.append(ad.select(F.lit("unrotated").alias("variant"),
-                               F.lit("adequacy").alias("section"), "t",
-                               F.lit("all").alias("key"),
-                               F.lit(stat).alias("statistic"),
-                               F.col(stat).cast("double").alias("value")))
-    var = pca.variance_table(spark, fits)
-    parts.append(var.select(F.lit("unrotated"), F.lit("variance"), "t",
-                            F.col("component").cast("string"),
-                            F.lit("share"), "share"))
-    vm = pca.varimax_table(spark, fits).select(
-        "t", "component", "rotated_share").distinct()
-    parts.append(vm.select(F.lit("rotated"), F.lit("variance"), "t",
-                           F.col("component").cast("string"),
-                           F.lit("share"), "rotated_share"))
+    described = describe(rows, INDICATORS, by=["t"])
+    adequacy = pca.adequacy_table(spark, fits).withColumn("all", F.lit("all"))
+    parts = [
+        _section(described, "unrotated", "describe", "variable",
+                 ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]),
+        _section(adequacy, "unrotated", "adequacy", "all",
+                 ["n", "kmo", "chi2", "p_upper", "p_value"]),
+        _section(pca.variance_table(spark, fits), "unrotated", "variance",
+                 "component", ["share"]),
+        _section(pca.varimax_table(spark, fits).select(
+            "t", "component", F.col("rotated_share").alias("share")).distinct(),
+            "rotated", "variance", "component", ["share"])]
     for variant, rotated in (("unrotated", False), ("rotated", True)):
-        comp = pca.composite_scores(rows, fits, ["event_id"], rotated=rotated,
-                                    keep=["report_date"])
-        tests = pca.paired_tests(pca.adjacent_diffs(pca.demean_by_year(comp)))
-        for stat in ("n", "mean_diff", "t", "p_value"):
-            parts.append(tests.select(
-                F.lit(variant), F.lit("paired_test"),
-                F.lit(None).cast("int"), "pair", F.lit(stat),
-                F.col(stat).cast("double")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p.toDF(*out.columns))
-    return out
+        weights = pca.coefficient_table(spark, fits, rotated=rotated).withColumn(
+            "key", F.concat_ws(":", "component", "variable"))
+        scores = pca.composite_scores(rows, fits, ["event_id"], rotated=rotated,
+                                      keep=["report_date"])
+        tests = pca.paired_tests(pca.adjacent_diffs(pca.demean_by_year(scores)))
+        parts += [_section(weights, variant, "coefficient", "key",
+                           ["loading", "weight"]),
+                  _section(tests, variant, "paired_test", "pair",
+                           ["n", "mean_diff", "t", "p_value"])]
+    return reduce(DataFrame.unionByName, parts)
 
 
 # Reference SQL (DuckDB): indicator rows with no NULL or NaN in any column.

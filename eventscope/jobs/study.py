@@ -93,6 +93,7 @@ def sample_report(spark: SparkSession, base: str) -> DataFrame:
     clipped = sample_jobs.clipped_sample(spark, base)
     variables = cl.numeric_columns(clipped, exclude=("event_id", "year"))
     freq = sample_jobs.industry_frequency(spark, base)
+    spreads = model_jobs.heteroskedasticity(spark, base)
     parts = [
         _melt(freq, "industry_frequency", "indu", F.lit("all"),
               ["n_all", "n_pe"]),
@@ -105,10 +106,9 @@ def sample_report(spark: SparkSession, base: str) -> DataFrame:
                "p_value"]),
         _melt(ds.corr_significance(ds.corr_matrix(clipped, CORR_VARIABLES)),
               "correlation", "x", "y", ["r", "p_value"]),
-        _melt(model_jobs.white_test(spark, base), "white", "outcome",
-              "model", ["lm", "lm_p", "f", "f_p"]),
-        _melt(model_jobs.breusch_pagan(spark, base), "breusch_pagan",
-              "outcome", "model", ["lm", "lm_p", "f", "f_p"]),
+        *[_melt(spreads.filter(F.col("test") == test), test, "outcome",
+                "model", ["lm", "lm_p", "f", "f_p"])
+          for test in ("white", "breusch_pagan")],
         _melt(model_jobs.vif(spark, base), "vif", "variable", "model",
               ["vif"]),
     ]

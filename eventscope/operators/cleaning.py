@@ -20,11 +20,6 @@ def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
             if isinstance(f.dataType, NUMERIC) and f.name not in exclude]
 
 
-def _missing(c) -> F.Column:
-    col = F.col(c)
-    return col.isNull() | F.isnan(col) if isinstance(c, str) else col.isNull()
-
-
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
     """Keep rows with no NULL (and no NaN) in any column."""
     cond = F.lit(True)
@@ -123,12 +118,6 @@ def sorted_levels_of(df: DataFrame, cols: list[str]) -> dict[str, list]:
     return {c: list(row[i]) for i, c in enumerate(cols)}
 
 
-def dummy_columns(col: str, levels: list, prefix: str) -> list:
-    """0/1 double columns for every level except the last (the baseline)."""
-    return [(F.col(col) == F.lit(lv)).cast("double").alias(
-        f"{prefix}_{lv}") for lv in levels[:-1]]
-
-
 def dummy_encode_long(df: DataFrame, key: str, specs: dict[str, list]
                       ) -> DataFrame:
     """Long indicator table: (key, variable, level, value) per non-baseline
@@ -145,35 +134,3 @@ def dummy_encode_long(df: DataFrame, key: str, specs: dict[str, list]
         return df.sparkSession.createDataFrame([], schema)
     return df.select(key, F.explode(F.array(*items)).alias("d")).select(
         key, "d.variable", "d.level", "d.value")
-
-
-def project(df: DataFrame, keep=None, rename: dict | None = None,
-            drop=(), prefix: str | None = None) -> DataFrame:
-    """Select by name or prefix, rename, and drop columns if present."""
-    cols = list(df.columns)
-    if keep is not None:
-        cols = [c for c in cols if c in keep]
-    if prefix is not None:
-        cols = [c for c in cols if c.startswith(prefix)]
-    cols = [c for c in cols if c not in drop]
-    out = df.select(*cols)
-    if rename:
-        out = out.withColumnsRenamed(rename)
-    return out
-
-
-def union_tables(dfs: list[DataFrame]) -> DataFrame:
-    """UNION ALL by column name; missing columns are NULL."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out
-
-
-def distinct_keys(df: DataFrame, col: str) -> DataFrame:
-    return df.select(col).distinct()
-
-
-def missing_keys(universe: DataFrame, found: DataFrame) -> DataFrame:
-    """EXCEPT DISTINCT on one key column."""
-    return universe.subtract(found)

@@ -26,10 +26,11 @@ KEYS = ["stock_code", "report_date"]
 # appends as the last row of a sheet.
 FOOTER_MARKER = "数据来源：Wind"
 
-# Internal-control deficiency labels: general deficiency, important
+# Internal-control deficiency labels: general, important and material
 # deficiency, and the label meaning "no deficiency".
 GENERAL_DEFICIENCY = "一般缺陷"
 IMPORTANT_DEFICIENCY = "重要缺陷"
+MATERIAL_DEFICIENCY = "重大缺陷"
 NO_DEFICIENCY = "无"
 
 
@@ -120,7 +121,9 @@ def governance_panel(base: DataFrame, pay: DataFrame, audits: DataFrame
     no pay rows gets 0, one with no audit record gets NULL.
     """
     b = keyed(base.drop("defect_type"))
-    pay_head = head_mean_pay(pay).select(*KEYS, "top3_pay")
+    pay_head = head_mean(_complete_keys(pay.select(
+        "row_ord", "stock_code", "report_date", "pay")), KEYS, "pay",
+        "row_ord").withColumnRenamed("head_pay", "top3_pay")
     opinion = first_audit_opinion(audits).select(
         *KEYS, F.col("opinion").alias("audit_opinion"))
     out = enrich(b, pay_head, KEYS, {"top3_pay": 0.0})
@@ -136,8 +139,9 @@ def recode_deficiency(base: DataFrame, records: DataFrame | None = None,
     General deficiency -> 2, important -> 3, any other label keeps its
     source code, and a firm-period without a record -> 1.  With several
     records per key the last one in file order wins.  When ``records`` is
-    None the base table's own ``defect_type`` column supplies the labels
-    (its "no deficiency" label counts as no record; it carries no codes).
+    None the base table's own ``defect_type`` column supplies the labels.  Its
+    "no deficiency" label counts as no record.  It carries no codes, so a
+    material deficiency, the gravest, is 4, and a label not known here is null.
     """
     b = keyed(base)
     if records is None:
@@ -146,7 +150,7 @@ def recode_deficiency(base: DataFrame, records: DataFrame | None = None,
             *b.columns, F.when(lab.isNull() | (lab == NO_DEFICIENCY), 1)
             .when(lab == GENERAL_DEFICIENCY, 2)
             .when(lab == IMPORTANT_DEFICIENCY, 3)
-            .otherwise(F.lit(None).cast("int")).alias("severity"))
+            .when(lab == MATERIAL_DEFICIENCY, 4).alias("severity"))
     last = keyed(records).groupBy(*KEYS).agg(
         F.max_by(F.struct(F.col(label).alias("label"),
                           F.col(code).alias("code")), "row_ord").alias("r"))

@@ -69,6 +69,12 @@ def test_recode_and_related_party(spark):
     got = {r.stock_code: r.severity
            for r in gov.recode_deficiency(base, recs).collect()}
     assert got == {"000001": 2, "000002": 3, "000003": 5, "000004": 1}
+    labels = ["一般缺陷", "重要缺陷", "重大缺陷", "无", None, "unheard of"]
+    own = spark.createDataFrame(
+        [(float(i), "2010-12-31", label) for i, label in enumerate(labels)],
+        "stock_code double, report_date string, defect_type string")
+    assert [r.severity for r in gov.recode_deficiency(own).orderBy(
+        "stock_code").collect()] == [2, 3, 4, 1, 1, None]
     rel = spark.createDataFrame(
         [(1.0, "2010-12-31", 5.0), (1.0, "2010/12/31", 6.0),
          (2.0, "2010-12-31", None)],

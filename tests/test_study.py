@@ -1,10 +1,12 @@
-"""Assembly of the per-event regression sample: alignment laws."""
+"""Assembly of the per-event regression sample: alignment laws,
+and the reports that gather results."""
 
 from __future__ import annotations
 
 import numpy as np
 
-from eventscope.jobs import ownership, performance, spells, study
+from eventscope.jobs import models, ownership, performance, spells, study
+from eventscope.jobs import sample as sample_jobs
 from eventscope.sources.tables import read_table
 
 
@@ -30,3 +32,53 @@ def test_event_sample_aligns_its_parts(spark, sf001):
         a = s.loc[diffs.index, f"lr_t{i}"].to_numpy(dtype=float)
         assert np.allclose(a, diffs[f"c{i}"].to_numpy(dtype=float),
                            equal_nan=True)
+
+
+def test_performance_study_holds_the_results_of_its_steps(spark, sf001):
+    report = performance.performance_study(spark, sf001).toPandas()
+    assert set(report.section) == {"describe", "adequacy", "variance",
+                                   "coefficient", "paired_test"}
+
+    def check(job, section, variant, key, stats):
+        rows = report[(report.section == section) & (report.variant == variant)]
+        found = {(None if np.isnan(r.t) else int(r.t), r.key, r.statistic):
+                 r.value for r in rows.itertuples()}
+        table = job(spark, sf001).toPandas()
+        want = {(int(r["t"]) if section != "paired_test" else None, key(r),
+                 s): r[s]
+                for _, r in table.iterrows() for s in stats}
+        assert found.keys() == want.keys()
+        for at, value in want.items():
+            assert np.isclose(found[at], value, equal_nan=True), at
+
+    check(performance.describe_indicators, "describe", "unrotated",
+          lambda r: r.variable,
+          ["count", "mean", "std", "min", "p25", "p50", "p75", "max"])
+    check(performance.pca_variance, "variance", "unrotated",
+          lambda r: str(int(r.component)), ["share"])
+    for job, variant in (
+            (performance.pca_score_coefficients, "unrotated"),
+            (performance.rotated_score_coefficients, "rotated")):
+        check(job, "coefficient", variant,
+              lambda r: f"{int(r.component)}:{r.variable}", ["loading", "weight"])
+    check(performance.paired_ttest, "paired_test", "unrotated",
+          lambda r: r.pair, ["n", "mean_diff", "t", "p_value"])
+
+
+def test_sample_report_holds_the_results_of_its_steps(spark, sf001):
+    report = study.sample_report(spark, sf001).toPandas()
+    found = {(r.section, r.item, r.group, r.statistic): r.value
+             for r in report.itertuples()}
+    for section, job, item in (("white", models.white_test, "outcome"),
+                               ("breusch_pagan", models.breusch_pagan,
+                                "outcome"), ("vif", models.vif, "variable")):
+        table = job(spark, sf001).toPandas()
+        stats = [c for c in table.columns if c not in ("model", item)]
+        for _, r in table.iterrows():
+            for s in stats:
+                assert np.isclose(found[section, r[item], str(r.model), s],
+                                  r[s], equal_nan=True)
+    described = sample_jobs.describe_by_cohort(spark, sf001).toPandas()
+    for r in described.itertuples():
+        assert np.isclose(found["describe", r.variable, r.cohort, "p50"], r.p50,
+                          equal_nan=True)
