@@ -36,7 +36,8 @@ SPACE_RUN = re.compile(r" (?:\s|$)")
 # Bounds on a process's memory: the transducer starts afresh at so many states,
 # and so many words, the first to occur, keep their ids.
 MAX_STATES = 130_000
-MAX_WORDS = 120_000
+MAX_WORDS = 400_000
+BYTES = [bytes((byte,)) for byte in range(256)]
 # Tokens decoded at once.
 DECODE_TOKENS = 8192
 
@@ -54,7 +55,13 @@ class MergeTransducer:
         self.ranks = ranks
         self.prefixes = {token[:n] for token in ranks
                          for n in range(1, len(token))}
-        self.pairs: dict[tuple[bytes, bytes], bool] = {}
+        # The two tokens whose merge completes each longer one; a token that
+        # merging its own bytes never gives has none.
+        self.halves: dict[bytes, list[bytes]] = {}
+        for token in ranks:
+            parts = self.merge(token, 2) if len(token) > 1 else []
+            if len(parts) == 2 and len(self.merge(token)) == 1:
+                self.halves[token] = parts
         self.reset()
 
     def reset(self) -> None:
@@ -64,14 +71,14 @@ class MergeTransducer:
         self.ids = {start: 0}
         self.guesses = [start]
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
-        self.pairs.clear()
 
-    def merge(self, piece: bytes) -> list[bytes]:
-        """Merge the lowest-ranked neighbouring pair until none is left."""
+    def merge(self, piece: bytes, least: int = 1) -> list[bytes]:
+        """Merge the lowest-ranked neighbouring pair until none is left, or
+        until ``least`` parts are."""
         get, none = self.ranks.get, len(self.ranks)
         parts = [piece[i:i + 1] for i in range(len(piece))]
         pairs = [get(a + b, none) for a, b in zip(parts, parts[1:])]
-        while pairs and (rank := min(pairs)) < none:
+        while len(parts) > least and (rank := min(pairs)) < none:
             at = pairs.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del pairs[at]
@@ -81,32 +88,56 @@ class MergeTransducer:
         return parts
 
     def agree(self, left: bytes, right: bytes) -> bool:
-        key = (left, right)
-        known = self.pairs.get(key)
-        if known is None:
-            known = self.merge(left + right) == [t for t in key if t]
-            self.pairs[key] = known
-        return known
+        """Whether merging two neighbouring tokens' bytes gives just them.
+
+        Going back in time, the token that was completed last falls into its
+        halves.  At no moment may the two that touch at the border have had a
+        merge of their own that came before the next merge of either.
+        """
+        halves, rank_of = self.halves, self.ranks.get
+        if len(right) > 1 and right not in halves:
+            return False
+        if not left:
+            return True
+        none = len(self.ranks)
+        next_left = next_right = none
+        while True:
+            across = rank_of(left + right, none)
+            # of equal ranks the pair further left merges first
+            if across < next_left and across <= next_right and across < none:
+                return False
+            made_left = rank_of(left) if len(left) > 1 else -1
+            made_right = rank_of(right) if len(right) > 1 else -1
+            if made_left > made_right:
+                next_left, left = made_left, halves[left][1]
+            elif made_right >= 0:
+                next_right, right = made_right, halves[right][0]
+            else:
+                return True
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Follow one byte; returns the next state and the tokens emitted."""
-        open_guesses = []
+        ended, still_open = [], []
         for partial, last, pending in self.guesses[state]:
-            partial += bytes((byte,))
-            rank = self.ranks.get(partial)
-            if rank is not None and self.agree(last, partial):
-                open_guesses.append((b"", partial, pending + (rank,)))
+            partial += BYTES[byte]
+            # only one way to cut the text so far into tokens is right
+            if not ended and (rank := self.ranks.get(partial)) is not None \
+                    and self.agree(last, partial):
+                ended = [(b"", partial, pending + (rank,))]
             if partial in self.prefixes:
-                open_guesses.append((partial, last, pending))
-        shared = os.path.commonprefix([g[2] for g in open_guesses])
-        after = tuple(sorted((partial, last, pending[len(shared):])
-                             for partial, last, pending in open_guesses))
+                still_open.append((partial, last, pending))
+        after = tuple(ended + still_open)
+        shared = ()
+        if all(pending for _, _, pending in after):
+            shared = os.path.commonprefix([g[2] for g in after])
+            after = tuple((partial, last, pending[len(shared):])
+                          for partial, last, pending in after)
         target = self.ids.get(after)
         if target is None:
             target = self.ids[after] = len(self.guesses)
             self.guesses.append(after)
             self.moves.append({})
-        self.moves[state][byte] = target, tuple(shared)
+        self.moves[state][byte] = target, shared
         return self.moves[state][byte]
 
     def encode(self, piece: bytes) -> list[int]:
@@ -119,7 +150,7 @@ class MergeTransducer:
                 state, byte)
             if emitted:
                 out += emitted
-        # the guess with no open bytes, which ends here, sorts first
+        # the guess that ends here comes first
         out += self.guesses[state][0][2]
         return out
 
@@ -170,8 +201,8 @@ def word_ids(rank_lines: bytes) -> WordIds:
 class Utf8Stream:
     """Turns a stream of byte chunks into text, whatever the chunk ends split.
 
-    ``need`` is the number of continuation bytes the open character still
-    lacks; those bytes wait in ``tail`` for the next chunk.
+    The bytes of a character that is still open wait in ``tail`` for the next
+    chunk.
     """
 
     def __init__(self):
@@ -260,10 +291,9 @@ def encode_and_decode(docs: DataFrame, ranks) -> DataFrame:
                     for token, rank in words.transducer.ranks.items()}
 
         def work(doc_ids, texts):
-            for doc_id, text in zip(doc_ids, texts):
-                ids = words.encode(text or "")
-                yield {"doc_id": [doc_id], "ids": [ids],
-                       "text": [text_of(ids, token_of)]}
+            ids = [words.encode(text or "") for text in texts]
+            yield {"doc_id": doc_ids, "ids": ids,
+                   "text": [text_of(i, token_of) for i in ids]}
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
