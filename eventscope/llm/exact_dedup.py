@@ -3,8 +3,8 @@
 Every document gets a 64-bit address, the hash of its normalised text.  The
 index holds one entry per address.  A directory splits the address space by
 leading bits: a range that holds more entries than a bucket may is split by
-one more bit, until every bucket fits.  Tasks own contiguous address ranges
-and write the buckets to shared storage.
+one more bit, until every bucket fits.  Buckets are written to shared storage
+in the order of their addresses.
 
 An address that several documents share is a chain.  Chains are resolved by
 comparing the texts themselves, so two texts that merely collide stay apart.
@@ -19,6 +19,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventscope.llm.key_filter import keep_likely
 from eventscope.sources.sinks import save_table
 from eventscope.sources.tables import table_path
 
@@ -98,7 +99,8 @@ def find_copies(spark: SparkSession, docs: DataFrame,
     index = build_index(spark, rows, bucket_entries)
     chains = index.filter("n_rows > 1").select("address")
     # equal bytes, not just equal addresses, make a group
-    groups = texts.join(chains, "address", "left_semi").groupBy(
+    groups = keep_likely(texts, chains, "address").join(
+        chains, "address", "left_semi").groupBy(
         "address", "text").agg(F.max("doc_id").alias("keep_id"),
                                F.count("*").alias("group_size"))
     groups = save_table(spark, groups.select(

@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventscope.llm.arrow_tasks import map_slices
+from eventscope.llm.key_filter import keep_likely
 from eventscope.llm.shingles import mixed, shingle_hashes, word_hashes
 from eventscope.sources.sinks import save_table
 from eventscope.sources.tables import table_path
@@ -202,6 +203,14 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs
 
 
+def wanted_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int
+                ) -> DataFrame:
+    """Full shingle sets of the documents in ``wanted``."""
+    texts = keep_likely(docs.select("doc_id", "text"), wanted, "doc_id")
+    return shingle_sets(texts.join(wanted, "doc_id", "left_semi"),
+                        shingle_words)
+
+
 def centre_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
                  docs: DataFrame, shingle_words: int) -> DataFrame:
     """The pairs ``(a, b)`` whose full shingle sets are similar enough.
@@ -215,8 +224,7 @@ def centre_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
         F.max_by("b", F.struct("n", "b")).alias("b"))
     met = save_table(spark, met, "near_candidates")
     wanted = met.select(F.col("a").alias("doc_id")).union(met.select("b"))
-    sets = save_table(spark, shingle_sets(docs.select("doc_id", "text").join(
-        wanted, "doc_id", "left_semi"), shingle_words), "near_sets")
+    sets = save_table(spark, wanted_sets(docs, wanted, shingle_words), "near_sets")
     both = _with_both(met, sets, "shingles").withColumn(
         "common", _common("shingles_a", "shingles_b"))
     union = (F.octet_length("shingles_a") + F.octet_length("shingles_b")) / 8 \
@@ -321,8 +329,7 @@ def group_links(spark: SparkSession, likely: DataFrame, groups: DataFrame,
         "doc_id", F.lit(None).cast("long").alias("component"),
         F.col("component").alias("other"))
     sides = save_table(spark, likely.union(targets), "near_sides")
-    sets = save_table(spark, shingle_sets(docs.select("doc_id", "text").join(
-        sides, "doc_id", "left_semi"), shingle_words).withColumn(
+    sets = save_table(spark, wanted_sets(docs, sides, shingle_words).withColumn(
         "bytes", F.octet_length("shingles")), "near_sets")
     is_query = F.col("component").isNotNull()
     blocks = sides.join(sets.select("doc_id", "bytes"), "doc_id").groupBy(

@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 
 from eventscope.llm import exact_dedup, near_dedup
+from eventscope.llm.key_filter import keep_likely
 from tests.conftest import assert_same
 
 
@@ -105,3 +106,13 @@ def test_near_copies_of_odd_rows(spark, odd_docs, no_docs):
     assert left.columns == odd_docs.columns
     assert not {2, 3, 9} & {r.doc_id for r in left.collect()}
     assert near_dedup.find_groups(spark, no_docs, 2).count() == 0
+
+
+def test_key_filter_loses_no_wanted_row(spark):
+    rows = spark.range(50_000).selectExpr("id", "id * 2 AS part")
+    keys = rows.filter("id % 97 = 0").select("id")
+    kept = keep_likely(rows, keys, "id")
+    assert kept.columns == rows.columns
+    assert kept.join(keys, "id").count() == keys.count()
+    assert kept.count() < 1.02 * keys.count()
+    assert keep_likely(rows, keys.limit(0), "id").count() == 0
