@@ -36,7 +36,7 @@ BLOCK_IDS = 65_536
 # A chunk ends with the document that brings it to this many ids.
 CHUNK_IDS = 1_048_576
 # So many distinct words, the first to occur, keep their ids in a process.
-MAX_WORDS = 500_000
+MAX_WORDS = 200_000
 
 CHUNK_SCHEMA = ("part int, chunk int, n_ids long, doc_ids array<long>, "
                 "n_tokens array<long>, planes array<array<binary>>")
@@ -96,12 +96,21 @@ class WordTokens:
                 if len(ends) == len(part) else self.pack(part)
         return out
 
+    def ends_in_letters(self, word: str) -> bool:
+        """Whether a word of letters is still one when it is normalised.
+
+        Some letters fall apart into a letter and a mark, which a sign joins.
+        """
+        return word.isalpha() and (
+            word.isascii()
+            or self.model.normalizer.normalize_str(word).isalpha())
+
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
         unseen = list(set().union(*split).difference(self.known))
-        # a comma or full stop after a word is a token of its own
+        # a comma or full stop after a letter is a token of its own
         bare = {word: word[:-1] for word in unseen
-                if word[-1] in self.signs and word[:-1].isalpha()}
+                if word[-1] in self.signs and self.ends_in_letters(word[:-1])}
         new = list({bare.get(word, word) for word in unseen}.difference(
             self.known))
         plain = [word for word in new if word.isalpha()]

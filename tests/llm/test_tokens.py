@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 import tiktoken
@@ -72,3 +73,27 @@ def test_store_returns_what_was_tokenized(spark, odd_docs, no_docs, tmp_path,
         at += len(ids)
     empty = plane_store.write_store(spark, no_docs, model, f"{tmp_path}/b")
     assert plane_store.read_store(spark, empty).count() == 0
+
+
+def test_signs_after_every_letter_equal_the_library(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, plane_store.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        tokens = plane_store.WordTokens(file.read())
+    letters = [chr(c) for c in range(0x3000) if chr(c).isalpha()]
+    texts = [f"{a}{sign} b{a}{sign}" for a in letters for sign in ",."]
+    want = tokens.model.encode_batch(texts, add_special_tokens=False)
+    for text, packed, found in zip(texts, tokens.encode(texts), want):
+        assert np.frombuffer(packed, "<u4").tolist() == found.ids, text
+
+
+def test_token_pairs_agree_as_merging_them_does(tokenizer_dir):
+    path = os.path.join(tokenizer_dir, byte_bpe.RANKS_FILE)
+    with open(path, "rb") as file:
+        model = byte_bpe.MergeTransducer(byte_bpe.parse_ranks(file.read()))
+    rng = random.Random(4)
+    for longest in (3, 99):
+        pool = [t for t in model.halves if len(t) <= longest]
+        for _ in range(20_000):
+            left, right = rng.choice(pool), rng.choice(pool)
+            assert model.agree(left, right) == (
+                model.merge(left + right) == [left, right])
