@@ -14,7 +14,7 @@ Worker = Callable[..., Iterable[dict]]
 
 # Rows handed to a worker at once: a slice ends when its rows hold this many
 # bytes, so a run of very long texts does not fill a task's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
 
 def _slices(batch: pa.RecordBatch) -> Iterable[pa.RecordBatch]:
