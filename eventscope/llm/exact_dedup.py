@@ -100,7 +100,7 @@ def find_copies(spark: SparkSession, docs: DataFrame,
     chains = index.filter("n_rows > 1").select("address")
     # equal bytes, not just equal addresses, make a group
     groups = keep_likely(texts, chains, "address").join(
-        chains, "address", "left_semi").groupBy(
+        chains, "address").groupBy(
         "address", "text").agg(F.max("doc_id").alias("keep_id"),
                                F.count("*").alias("group_size"))
     groups = save_table(spark, groups.select(

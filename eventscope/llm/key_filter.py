@@ -15,7 +15,8 @@ def keep_likely(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """Rows whose ``key`` may be in ``keys``; no row whose key is, is lost.
 
     However many keys there are, only bitmaps of a fixed size are broadcast.
-    Other keys whose hash falls on the same bit stay, so an exact join follows.
+    Other keys whose hash falls on the same bit stay, so an exact join follows:
+    an inner one, since Spark would do a semi join first.
     """
     spot = F.xxhash64(key)
     part = F.shiftrightunsigned(spot, 64 - RANGE_BITS).alias("part_")

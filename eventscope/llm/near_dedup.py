@@ -206,9 +206,9 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 def wanted_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int
                 ) -> DataFrame:
     """Full shingle sets of the documents in ``wanted``."""
+    wanted = wanted.select("doc_id").distinct()
     texts = keep_likely(docs.select("doc_id", "text"), wanted, "doc_id")
-    return shingle_sets(texts.join(wanted, "doc_id", "left_semi"),
-                        shingle_words)
+    return shingle_sets(texts.join(wanted, "doc_id"), shingle_words)
 
 
 def centre_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
