@@ -78,6 +78,7 @@ class WordTokens:
         self.ends[[i for token, i in self.model.get_vocab().items()
                    if token.endswith(WORD_END)]] = True
         self.known = {"": b""}
+        self.plain: dict[str, bool] = {}
         self.signs = dict(zip(",.", self.pack([",", "."])))
 
     def pack(self, words: list[str]) -> list[bytes]:
@@ -96,21 +97,25 @@ class WordTokens:
                 if len(ends) == len(part) else self.pack(part)
         return out
 
-    def ends_in_letters(self, word: str) -> bool:
-        """Whether a word of letters is still one when it is normalised.
+    def ends_in_letter(self, word: str) -> bool:
+        """Whether a word of letters still ends in one when it is normalised.
 
         Some letters fall apart into a letter and a mark, which a sign joins.
         """
-        return word.isalpha() and (
-            word.isascii()
-            or self.model.normalizer.normalize_str(word).isalpha())
+        if not word.isalpha():
+            return False
+        plain = self.plain.get(word[-1])
+        if plain is None:
+            plain = self.plain[word[-1]] = \
+                self.model.normalizer.normalize_str(word[-1]).isalpha()
+        return plain
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        unseen = list(set().union(*split).difference(self.known))
+        unseen = set().union(*split).difference(self.known)
         # a comma or full stop after a letter is a token of its own
         bare = {word: word[:-1] for word in unseen
-                if word[-1] in self.signs and self.ends_in_letters(word[:-1])}
+                if word[-1] in self.signs and self.ends_in_letter(word[:-1])}
         new = list({bare.get(word, word) for word in unseen}.difference(
             self.known))
         plain = [word for word in new if word.isalpha()]
@@ -120,13 +125,13 @@ class WordTokens:
         ids = ChainMap(found, self.known)
         found.update({word: ids[stem] + self.signs[word[-1]]
                       for word, stem in bare.items()})
-        if len(self.known) < MAX_WORDS:
-            self.known.update(found)
-            found = self.known
-        else:
-            found.update((word, self.known[word]) for word in
-                         set().union(*split).intersection(self.known))
-        return [b"".join(map(found.__getitem__, words)) for words in split]
+        self.known.update(found)
+        packed = [b"".join(map(self.known.__getitem__, words))
+                  for words in split]
+        if len(self.known) > MAX_WORDS:
+            for word in found:
+                del self.known[word]
+        return packed
 
 
 @lru_cache(maxsize=1)
