@@ -14,7 +14,7 @@ pattern and string, so a frequent pattern is combined before it moves.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventscope.sources.sinks import save_table
@@ -36,7 +36,9 @@ SEEDS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 # Strings that may be identifiers: six characters or more, with a digit or @.
-CANDIDATE = r"(?<!\S)(?=\S*[0-9@])[^\s\"',;]{6,200}+"
+CANDIDATE = r"(?<!\S)(?=\S*[0-9@])[^\s\"',;]{6,}+"
+# Positions are summed within blocks of so many matches.
+BLOCK = 64
 
 TURNS = 3
 # A pattern needs so many distinct strings, and a string so high a score.
@@ -44,27 +46,69 @@ MIN_SUPPORT = 5
 MIN_SCORE = 0.8
 
 
-def _located(text: Column, pattern: str) -> Column:
-    """Matches of a pattern as structs of position, value and text before.
+def _bind(value: Column, body) -> Column:
+    """``body`` of a value that is computed once, however often it is used."""
+    return F.element_at(F.transform(F.array(value), body), 1)
 
-    Positions follow from the lengths of the matches and of the text between.
+
+def _sum(parts: Column) -> Column:
+    return F.aggregate(parts, F.lit(0), lambda total, part: total + part)
+
+
+def _running_sums(lengths: Column) -> Column:
+    """Sum of the lengths up to and including each one.
+
+    Whole blocks are summed first, so that a length is added within its block
+    only and not for every match after it.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern)
+    first = F.lit(0)
+
+    def within(lengths):
+        last = F.floor((F.size(lengths) - 1) / BLOCK).cast("int")
+        totals = F.transform(F.sequence(first, last), lambda k: _sum(
+            F.slice(lengths, k * BLOCK + 1, F.lit(BLOCK))))
+        starts = _bind(totals, lambda totals: F.transform(
+            totals, lambda _, k: _sum(F.slice(totals, F.lit(1), k))))
+        return _bind(starts, lambda starts: F.transform(
+            lengths, lambda _, i: F.get(starts, F.floor(i / BLOCK).cast("int"))
+            + _sum(F.slice(lengths, i - i % BLOCK + 1, i % BLOCK + 1))))
+
+    return _bind(lengths, lambda lengths: F.when(
+        F.size(lengths) > 0, within(lengths)).otherwise(lengths))
+
+
+def _last_words(before: Column) -> Column:
+    """The last two words of a text, without case, digits and signs."""
+    def words(text):
+        return F.split(F.trim(F.regexp_replace(
+            F.lower(text), r"[^\p{L}]+", " ")), " ")
 
-    def length(parts, count):
-        return F.aggregate(F.slice(parts, F.lit(1), count), F.lit(0),
-                           lambda total, part: total + F.char_length(part))
+    def last(words):
+        return F.array_join(F.slice(
+            words, -F.least(F.size(words), F.lit(2)), 2), " ")
 
-    def locate(value, i):
-        start = length(between, i + 1) + length(found, i)
-        return F.struct(start.alias("start"),
-                        (start + F.char_length(value)).alias("end"),
-                        value.alias("value"),
-                        F.right(F.element_at(between, i + 1), F.lit(60))
-                        .alias("before"))
+    # Three words in the end of a text show that its last two are whole.
+    return _bind(words(F.right(before, F.lit(60))), lambda near: F.when(
+        F.size(near) > 2, last(near)).otherwise(_bind(words(before), last)))
 
-    return F.transform(found, locate)
+
+def _located(text: Column, pattern: str) -> Column:
+    """Matches of a pattern as structs of start, end, value and the words before.
+
+    Positions follow from the lengths of the matches and of the text between.
+    """
+    def locate(parts):
+        lengths = F.transform(parts["found"], lambda value, i: F.char_length(
+            value) + F.char_length(F.get(parts["between"], i)))
+        return _bind(_running_sums(lengths), lambda ends: F.transform(
+            parts["found"], lambda value, i: F.struct(
+                (F.get(ends, i) - F.char_length(value)).alias("start"),
+                F.get(ends, i).alias("end"), value.alias("value"),
+                _last_words(F.get(parts["between"], i)).alias("pattern"))))
+
+    return _bind(F.struct(
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
+        F.split(text, pattern).alias("between")), locate)
 
 
 def _digits(value: Column) -> Column:
@@ -103,10 +147,13 @@ _NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 
 
 def find_seeds(docs: DataFrame) -> DataFrame:
-    """``doc_id``, one array of spans per kind, and ``candidates``."""
+    """``row``, ``doc_id``, one array of spans per kind, and ``candidates``.
+
+    ``row`` tells rows with equal ids apart once the result is stored.
+    """
     text = F.coalesce("text", F.lit(""))
     none = F.array().cast("array<struct<start:int,end:int,value:string,"
-                          "before:string>>")
+                          "pattern:string>>")
     digit = F.col("text").rlike("[0-9]")
     rows = docs.select("doc_id", text.alias("text")).withColumn("digit", digit)
     columns = []
@@ -118,36 +165,34 @@ def find_seeds(docs: DataFrame) -> DataFrame:
                          lambda span: _VALID[kind](span["value"]))
         columns.append(F.when(present, spans).otherwise(none).alias(kind))
     present = F.col("digit") | F.contains("text", F.lit("@"))
-    return rows.select("doc_id", *columns, F.when(present, _located(
+    return rows.select(F.monotonically_increasing_id().alias("row"), "doc_id",
+                       *columns, F.when(present, _located(
         F.col("text"), CANDIDATE)).otherwise(none).alias("candidates"))
 
 
-def _pattern(before: Column) -> Column:
-    """The last two words before a string, without case, digits and signs."""
-    words = F.split(F.trim(F.regexp_replace(
-        F.lower(before), r"[^\p{L}]+", " ")), " ")
-    return F.array_join(F.slice(words, -F.least(F.size(words), F.lit(2)), 2),
-                        " ")
-
-
 def mentions(seeds: DataFrame) -> DataFrame:
     """One row per seed, and per candidate that touches no seed.
 
-    ``(doc_id, kind, start, end, value, pattern)``; ``kind`` is null for
+    ``(row, kind, start, end, value, pattern)``; ``kind`` is null for
     candidates.
     """
-    known = F.concat(*KINDS)
-    free = F.filter("candidates", lambda c: ~F.exists(known, lambda s: (
-        s["start"] < c["end"]) & (c["start"] < s["end"])))
-    parts = [seeds.select("doc_id", F.lit(kind).alias("kind"),
-                          F.inline(kind)) for kind in KINDS]
-    parts.append(seeds.select("doc_id", free.alias("free")).select(
-        "doc_id", F.lit(None).cast("string").alias("kind"), F.inline("free")))
+    parts = [seeds.select("row", F.lit(kind).alias("kind"), F.inline(kind))
+             for kind in KINDS]
+    parts.append(seeds.select("row", F.lit(None).cast("string").alias("kind"),
+                              F.inline("candidates")))
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part)
-    return rows.withColumn("pattern", _pattern(F.col("before"))).drop(
-        "before").filter("pattern != ''")
+    text = Window.partitionBy("row")
+    seed = F.col("kind").isNotNull()
+    reached = F.max(F.when(seed, F.col("end"))).over(text.orderBy("start"))
+    ahead = F.min(F.when(seed, F.col("start"))).over(
+        text.orderBy(F.desc("start")))
+    return rows.withColumn("reached", reached).withColumn(
+        "ahead", ahead).filter(
+        seed | (F.coalesce(F.col("reached") <= F.col("start"), F.lit(True))
+                & F.coalesce(F.col("ahead") >= F.col("end"), F.lit(True)))
+    ).drop("reached", "ahead").filter("pattern != ''")
 
 
 def discover(spark: SparkSession, found: DataFrame) -> DataFrame:
@@ -201,12 +246,12 @@ def find_personal_data(spark: SparkSession, docs: DataFrame) -> DataFrame:
     found = mentions(seeds)
     values = discover(spark, found)
     new = found.filter("kind IS NULL").drop("kind").join(
-        values, "value").groupBy("doc_id").agg(F.sort_array(F.collect_set(
+        values, "value").groupBy("row").agg(F.sort_array(F.collect_set(
             F.struct("kind", "start", "end", "value"))).alias("discovered"))
     none = F.array().cast("array<struct<kind:string,start:int,end:int,"
                           "value:string>>")
-    return seeds.drop("candidates").join(new, "doc_id", "left").withColumn(
-        "discovered", F.coalesce("discovered", none))
+    return seeds.drop("candidates").join(new, "row", "left").withColumn(
+        "discovered", F.coalesce("discovered", none)).drop("row")
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

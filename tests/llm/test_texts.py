@@ -101,6 +101,22 @@ def test_layout_names_do_not_hide_articles():
         assert main_text(f"<main><p>{long}{other}</main>") == long, other
 
 
+def test_main_text_keeps_links_and_whole_tags_of_articles():
+    long = "It was the best of the days that we had in the town. " * 4
+    link = "<a href='/r'>the report of the year</a>"
+    text = long.strip()
+    assert main_text(f"<article><p>{long}<h2>More</h2><p>{link}</article>") == \
+        f"{text} More the report of the year"
+    assert main_text(f"<p>{long}<p>See {link}<p>Short end.") == \
+        f"{text} See the report of the year Short end."
+    assert main_text(f"<p title=\"a > b\" lang='x>'>{long}<p id=it's>End.") == \
+        f"{text} End."
+    assert main_text(f"<p>{long}<ol class=commentlist><li>{long}</ol>") == text
+    assert main_text(f"<div class=commentary><p>{long}</div>") == text
+    assert main_text(f"<p>{long}<ul><li><a href=/>Home</a><li><a href=/b>News"
+                     "</a></ul>") == text
+
+
 SEEDS = [
     ("a@b.c_d@e.f x..y@z.io", "email"), ("1.2.3.4.5.6.7.8 999.1.1.1", "ip"),
     ("4111 1111-1111 1111, 4111111111111112", "card"),
@@ -147,6 +163,32 @@ def test_contexts_reveal_unseen_identifiers(spark, babble):
     assert new == {30: [("email", "joe(at)mail7")]}
 
 
+def test_personal_data_of_long_texts_and_repeated_ids(spark, babble):
+    # made-up addresses, numbers and identifiers
+    rows = [(i, f"{babble(i, 9)} write to m{i}@mail.example or") for i in
+            range(30)]
+    name = "joe(at)mail7" * 30
+    gap = babble(1, 5000)
+    rows += [(7, f"write to {name} {gap}"), (7, f"{gap} write to {name}"),
+             (None, f"please write {'-' * 100} to {name}")]
+    rows.append((40, " ".join(f"n{i}0000 c@d{i}.io" for i in range(50_000))))
+    found = personal_data.find_personal_data(spark, spark.createDataFrame(
+        rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    new = [(r.doc_id, s.start, s.end) for r in found for s in r.discovered]
+    starts = [(7, 9), (7, len(gap) + 10), (None, 117)]
+    assert sorted(new, key=str) == sorted(
+        [(i, at, at + len(name)) for i, at in starts], key=str)
+    text = rows[-1][1]
+    mails, = (r.email for r in found if r.doc_id == 40)
+    assert [(s.start, s.end) for s in mails] == [
+        m.span() for m in re.finditer(r"c@\S+", text)]
+
+
+def test_personal_data_of_no_rows(spark, no_docs):
+    assert personal_data.find_personal_data(spark, no_docs).count() == 0
+
+
 def test_benchmark_passages(spark, odd_docs, no_docs, babble):
     items = [(i, babble(100 + i, 20 + i)) for i in range(10)] + [
         (10, None), (11, "!"), (12, "tiny item here")]
