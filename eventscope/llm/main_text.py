@@ -36,8 +36,9 @@ _SKIPPED = ("script|style|title|noscript|template|textarea|select|button|svg"
             "|iframe|object")
 # Elements that hold boilerplate, and words in a class, id or role that say so.
 _ASIDE_TAGS = {"nav", "footer", "aside", "form", "menu", "dialog"}
+_COMMENTS = r"comments?(?:area|box|form|list|section|thread)?"
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent"
+    rf"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|{_COMMENTS}|consent"
     r"|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter"
     r"|notice|notification|pagination|popup|promo\w*|related|replies|share"
     r"|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -47,7 +48,7 @@ _OTHER_NAMES = re.compile(r"(?:^|(?<=[\s_-]))(?:has|no|with|without)[_-]\S*",
                           re.I)
 # Names of elements whose articles are not the page's own.
 _GUEST_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|disqus|promo\w*|related|replies"
+    rf"(?:^|[\s_-])(?:ads?|advert\w*|{_COMMENTS}|disqus|promo\w*|related|replies"
     r"|sponsor\w*)(?:$|[\s_-])", re.I)
 _ARTICLE_TAGS = {"article", "main"}
 # Elements that can hold blocks; their ends are tracked.
@@ -59,9 +60,11 @@ _BREAKS = _HOLDERS | {
     "th", "pre", "hr", "html", "head", "address", "figcaption", "caption",
     "summary", "option", "legend", "thead", "tbody", "tfoot"}
 
+# The rest of a tag; a quoted value may hold ">".
+_REST = r"""(?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*+"""
 _TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9]*)([^>]*)>|<[!?/][^>]*>|([^<]+|<)",
+    rf"<!--.*?(?:-->|\Z)|<svg\b[^>]*/>|<({_SKIPPED})\b{_REST}>.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-zA-Z][a-zA-Z0-9]*)({_REST})>|<[!?/][^>]*>|([^<]+|<)",
     re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
                     re.I)
@@ -74,7 +77,7 @@ MIN_LENGTH = 100
 
 class Block(NamedTuple):
     text: str
-    link_chars: int
+    link_chars: int  # letters and digits inside links
     article: int  # number of the enclosing article, 0 outside any
     aside: bool   # inside an element that holds boilerplate
 
@@ -104,6 +107,10 @@ class Place(NamedTuple):
     named: tuple[Named, ...]  # enclosing elements with names of boilerplate
 
 
+def _letters(text: str) -> int:
+    return sum(map(str.isalnum, text))
+
+
 def blocks_of(html: str) -> list[Block]:
     """Blocks of a page in order, character references decoded."""
     found_blocks: list[tuple[Block, tuple[Named, ...]]] = []
@@ -127,7 +134,7 @@ def blocks_of(html: str) -> list[Block]:
             text = unescape(text)
             parts.append(text)
             if links:
-                link_chars += len("".join(text.split()))
+                link_chars += _letters(text)
             continue
         tag = (tag or "").lower()
         if tag == "a":
@@ -173,9 +180,17 @@ def blocks_of(html: str) -> list[Block]:
 
 
 def decide(block: Block) -> bool | None:
-    """Whether a block is content; None when it does not say by itself."""
-    if block.aside or block.link_chars > MAX_LINK_DENSITY * len(block.text):
+    """Whether a block is content; None when it does not say by itself.
+
+    Articles link to what they tell of, and so do short sentences, so links
+    decide neither.
+    """
+    if block.aside:
         return False
+    if block.link_chars > MAX_LINK_DENSITY * len(block.text):
+        sentence = (len(block.text) < MIN_LENGTH
+                    and block.link_chars < _letters(block.text))
+        return None if block.article or sentence else False
     if len(block.text) < MIN_LENGTH:
         return None
     words = re.findall(r"\w+", block.text.lower())
