@@ -26,8 +26,6 @@ BLOCK_BYTES = 1024
 THRESHOLD = 0.3
 # The model is fitted on so many labelled texts per class.
 PER_CLASS = 3000
-# A dictionary is built from so many blocks of a text, spread over all of it.
-TEXT_BLOCKS = 20
 
 
 def _blocks(text: str) -> list[bytes]:
@@ -68,13 +66,11 @@ def _dictionary(blocks: list[bytes]) -> bytes:
         return b""
 
 
-def _spread_blocks(texts: DataFrame) -> list[bytes]:
-    """At most ``TEXT_BLOCKS`` blocks from all parts of each text."""
+def _all_blocks(texts: DataFrame) -> list[bytes]:
+    """Every block of the texts, in an order that depends on nothing else."""
     def start():
         def work(texts):
-            yield {"block": [
-                block for blocks in map(_blocks, texts)
-                for block in blocks[::-(-len(blocks) // TEXT_BLOCKS) or 1]]}
+            yield {"block": [block for text in texts for block in _blocks(text)]}
         return work
 
     rows = map_slices(texts.select("text"), start, "block binary").orderBy(
@@ -86,11 +82,11 @@ def learn(sample: DataFrame) -> tuple[bytes, bytes, np.ndarray]:
     """Fit dictionaries and curve on a sample from ``labelled_sample``.
 
     One half of the texts makes the dictionaries, the other fits the curve.
-    Blocks and features of the sample reach the driver, so the caller bounds
-    it.  With labels of one kind only, every text scores that label's share.
+    Whole texts of one half and features of the other reach the driver, so the
+    caller bounds the number of rows.  With labels of one kind only, every text scores that label's share.
     """
     builds = F.xxhash64(F.lit("half"), "text") % 2 == 0
-    good, bad = (_dictionary(_spread_blocks(
+    good, bad = (_dictionary(_all_blocks(
         sample.filter(builds & (F.col("label") == label))))
         for label in (1, 0))
     shared = sample.sparkSession.sparkContext.broadcast((good, bad))
