@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventscope.operators import investors as inv
+from eventscope.plans.presets import LONG_RUN_OUTCOMES
 from eventscope.sources.tables import read_table
 
 
@@ -30,3 +31,13 @@ def coinvestor_network(spark: SparkSession, base: str) -> DataFrame:
 def missed_investor_names(spark: SparkSession, base: str) -> DataFrame:
     """Holders that miss the registry only through blanks, case or width."""
     return inv.missed_names(*_lists(spark, base))
+
+
+def investor_track_record(spark: SparkSession, base: str) -> DataFrame:
+    """Long-run performance of the deals that each PE investor stands behind."""
+    return inv.track_record(
+        read_table(spark, base, "top_holders"),
+        read_table(spark, base, "investor_registry",
+                   ["row_ord", "holder", "investor_type", "nature"]),
+        read_table(spark, base, "study_sample",
+                   ["event_id", *LONG_RUN_OUTCOMES]), LONG_RUN_OUTCOMES)

@@ -12,8 +12,11 @@ from eventscope.jobs import sample as sample_jobs
 from eventscope.jobs import spells as spell_jobs
 from eventscope.operators import cleaning as cl
 from eventscope.operators import describe as ds
+from eventscope.operators import governance_change as gc
 from eventscope.operators.matching import nearest_match
-from eventscope.plans.presets import CORR_VARIABLES, LONG_RUN_OUTCOMES
+from eventscope.operators.panel import treatment_effect
+from eventscope.plans.presets import (CORR_VARIABLES, INDICATORS,
+                                      LONG_RUN_OUTCOMES)
 from eventscope.sources.sinks import rewrite_table, save_table
 from eventscope.sources.tables import read_table
 
@@ -74,6 +77,35 @@ def matched_cohort_effect(spark: SparkSession, base: str) -> DataFrame:
     return effect
 
 
+def governance_change_study(spark: SparkSession, base: str) -> DataFrame:
+    """Whether executive pay, audit opinions and related-party dealings change
+    after a deal, and change differently in PE-backed firms.
+
+    The measures around all deals are written as the new version of the table
+    ``firm_period_measures``, and the comparison reads that version.
+    """
+    periods = gc.deal_periods(
+        read_table(spark, base, "study_sample", ["event_id", "pe_yes"]),
+        read_table(spark, base, "deal_events",
+                   ["event_id", "stock_code", "report_date"]))
+    measures = rewrite_table(spark, gc.firm_period_measures(
+        periods, read_table(spark, base, "exec_pay",
+                            ["row_ord", "stock_code", "report_date", "pay"]),
+        read_table(spark, base, "audit_opinions"),
+        read_table(spark, base, "related_party")), "firm_period_measures")
+    return gc.compare_changes(periods, measures)
+
+
+def pe_effect_panel(spark: SparkSession, base: str) -> DataFrame:
+    """How PE backing changes each financial indicator after a deal, net of
+    every firm's own level and of market-wide years."""
+    return treatment_effect(
+        read_table(spark, base, "fin_indicators",
+                   ["event_id", "t", "report_date", *INDICATORS]),
+        read_table(spark, base, "study_sample", ["event_id", "pe_yes"]),
+        INDICATORS)
+
+
 def _melt(df: DataFrame, section: str, item: str, group, stats: list[str]
           ) -> DataFrame:
     g = (F.col(group) if isinstance(group, str) else group).cast("string")

@@ -225,26 +225,26 @@ def trim_footer(df: DataFrame, marker_col: str, marker: str = FOOTER_MARKER,
 
 
 # Reference SQL (DuckDB) stating the same results over the raw tables.
-def _pad(col):
+def pad_code_sql(col):
     txt = f"round_even({col}, 0)::BIGINT::VARCHAR"
     return (f"CASE WHEN {col} IS NULL THEN NULL ELSE "
             f"lpad({txt}, greatest(6, length({txt}))::INTEGER, '0') END")
 
 
-def _date(col):
+def parse_date_sql(col):
     return (f"coalesce(try_strptime({col}, '%Y-%m-%d'), "
             f"try_strptime({col}, '%Y/%m/%d'), "
             f"try_strptime({col}, '%Y%m%d'))::DATE")
 
 
 NORMALIZE_FIRM_KEYS_SQL = f"""
-SELECT row_ord, {_pad('stock_code')} AS stock_code_text,
-       {_date('report_date')} AS report_date_parsed
+SELECT row_ord, {pad_code_sql('stock_code')} AS stock_code_text,
+       {parse_date_sql('report_date')} AS report_date_parsed
 FROM exec_pay
 """
 
-_PAY_KEYED = f"""pk AS (SELECT row_ord, {_pad('stock_code')} AS stock_code,
-    {_date('report_date')} AS report_date, pay FROM exec_pay),
+_PAY_KEYED = f"""pk AS (SELECT row_ord, {pad_code_sql('stock_code')} AS stock_code,
+    {parse_date_sql('report_date')} AS report_date, pay FROM exec_pay),
 pkk AS (SELECT * FROM pk WHERE stock_code IS NOT NULL
         AND report_date IS NOT NULL)"""
 
@@ -258,8 +258,8 @@ FROM r GROUP BY stock_code, report_date
 """
 
 FIRST_AUDIT_OPINION_SQL = f"""
-WITH a AS (SELECT row_ord, {_pad('stock_code')} AS stock_code,
-                  {_date('report_date')} AS report_date, opinion
+WITH a AS (SELECT row_ord, {pad_code_sql('stock_code')} AS stock_code,
+                  {parse_date_sql('report_date')} AS report_date, opinion
            FROM audit_opinions),
 r AS (SELECT *, row_number() OVER (PARTITION BY stock_code, report_date
                                    ORDER BY row_ord) AS rn,
@@ -281,15 +281,15 @@ r AS (SELECT *, row_number() OVER (PARTITION BY stock_code, report_date
                                    ORDER BY row_ord) AS rn FROM pkk),
 hp AS (SELECT stock_code, report_date, avg(pay) FILTER (WHERE rn <= 3) AS p
        FROM r GROUP BY stock_code, report_date),
-a AS (SELECT row_ord, {_pad('stock_code')} AS stock_code,
-             {_date('report_date')} AS report_date, opinion
+a AS (SELECT row_ord, {pad_code_sql('stock_code')} AS stock_code,
+             {parse_date_sql('report_date')} AS report_date, opinion
       FROM audit_opinions),
 fa AS (SELECT stock_code, report_date, opinion FROM (
          SELECT *, row_number() OVER (PARTITION BY stock_code, report_date
                                       ORDER BY row_ord) AS rn FROM a)
        WHERE rn = 1),
-b AS (SELECT {_pad('stock_code')} AS stock_code,
-             {_date('report_date')} AS report_date, board_size, indep_ratio
+b AS (SELECT {pad_code_sql('stock_code')} AS stock_code,
+             {parse_date_sql('report_date')} AS report_date, board_size, indep_ratio
       FROM governance_base)
 SELECT b.stock_code, b.report_date, b.board_size, b.indep_ratio,
        CASE WHEN hp.stock_code IS NULL THEN 0.0 ELSE hp.p END AS top3_pay,

@@ -1,4 +1,5 @@
-"""What PE investors do across firms: exits, joint holdings, missed names."""
+"""What PE investors do across firms: exits, joint holdings, missed names and
+the performance of their deals."""
 
 from __future__ import annotations
 
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from eventscope.functions.columns import split_holders
-from eventscope.operators.ownership import pe_registry
+from eventscope.functions.distributions import (T_TWO_SIDED_P_SQL,
+                                                t_two_sided_p)
+from eventscope.operators.describe import to_long
+from eventscope.operators.ownership import pe_registry, unpivot_slots
 from eventscope.operators.spells import pe_appearances
 
 
@@ -167,3 +171,47 @@ def missed_names(snapshots: DataFrame, registry: DataFrame) -> DataFrame:
     return per_firm.groupBy("holder", "registered").agg(
         F.count("*").alias("n_firms"),
         F.sum("quarters").alias("n_firm_quarters"))
+
+
+def track_record(top: DataFrame, registry: DataFrame, sample: DataFrame,
+                 outcomes: list[str]) -> DataFrame:
+    """Mean outcome of the events that each PE investor backs, tested against 0.
+
+    An investor backs an event if it is among the top ten holders at the report
+    date, in however many slots and whatever its stake.
+    """
+    backed = unpivot_slots(top.filter("t = 0"), ["event_id"]).select(
+        "event_id", "holder").join(
+        pe_registry(registry).select("holder"), "holder").distinct()
+    n, sd = F.count("value"), F.stddev_samp("value")
+    # Equal values have no spread, whatever rounding leaves in their deviation.
+    varies = F.min("value") < F.max("value")
+    record = backed.join(to_long(sample, outcomes, ["event_id"]), "event_id"
+                         ).groupBy("holder", F.col("variable").alias("outcome")
+                                   ).agg(
+        n.alias("n"), F.avg("value").alias("mean"),
+        F.when(varies, F.avg("value") / (sd / F.sqrt(n))).alias("statistic"))
+    return record.withColumn(
+        "p_value", t_two_sided_p("statistic", F.col("n") - 1))
+
+
+TRACK_RECORD_SQL = f"""
+WITH pe AS (SELECT DISTINCT holder FROM investor_registry
+            WHERE investor_type IN ('PE', 'VC', '战略投资者')),
+slots AS (UNPIVOT (SELECT * FROM top_holders WHERE t = 0)
+          ON COLUMNS('holder_.*') INTO NAME slot VALUE holder),
+backed AS (SELECT DISTINCT event_id, holder FROM slots JOIN pe USING (holder)),
+results AS (UNPIVOT (SELECT event_id, lr_t0, lr_t1, lr_t2, lr_t3
+                     FROM study_sample)
+            ON lr_t0, lr_t1, lr_t2, lr_t3 INTO NAME outcome VALUE result),
+record AS (
+    SELECT holder, outcome, count(*) AS n, avg(result) AS mean,
+           CASE WHEN min(result) < max(result)
+                THEN avg(result) / (stddev_samp(result) / sqrt(count(*)))
+           END AS statistic
+    FROM backed JOIN results USING (event_id) WHERE NOT isnan(result)
+    GROUP BY holder, outcome)
+SELECT holder, outcome, n, mean, statistic,
+       {T_TWO_SIDED_P_SQL.format(t='statistic', dof='n - 1')} AS p_value
+FROM record
+"""

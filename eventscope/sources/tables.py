@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 STUDY_TABLES = (
     "listings", "investor_registry", "holder_snapshots", "deal_events",
     "top_holders", "fin_indicators", "study_sample", "exec_pay",
-    "audit_opinions", "governance_base", "doc_manifest", "web_fetches",
+    "audit_opinions", "governance_base", "related_party", "doc_manifest",
+    "web_fetches",
 )
 
 

@@ -19,7 +19,8 @@ LISTS = "stock_code string, snapshot_date date, holder_names string"
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (jobs.pe_exit_survival, inv.EXIT_SURVIVAL_SQL),
-    (jobs.coinvestor_network, inv.JOINT_HOLDINGS_SQL)])
+    (jobs.coinvestor_network, inv.JOINT_HOLDINGS_SQL),
+    (jobs.investor_track_record, inv.TRACK_RECORD_SQL)])
 def test_jobs_equal_their_sql(spark, folder, job, sql):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     assert_same(job(spark, base), duck(base, sql))
