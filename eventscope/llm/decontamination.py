@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -33,6 +34,8 @@ from eventscope.sources.tables import table_path
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BITMAP_BITS = 1 << 24
+# Windows leave a task in batches of so many, since each holds its shingles.
+WINDOWS_AT_ONCE = 256
 
 _WORD = re.compile(r"\w+")
 
@@ -139,10 +142,11 @@ def window_table(spark: SparkSession, docs: DataFrame,
         names = ("doc_id", "first_word", "n_words", "shingles")
 
         def work(doc_ids, texts):
-            rows = [(doc_id, *window) for doc_id, text in zip(doc_ids, texts)
-                    for window in _windows(_words(text), *shared.value)]
-            yield dict(zip(names, map(list, zip(*rows)))) if rows else {
-                name: [] for name in names}
+            for doc_id, text in zip(doc_ids, texts):
+                windows = _windows(_words(text), *shared.value)
+                while rows := list(islice(windows, WINDOWS_AT_ONCE)):
+                    yield dict(zip(names, ([doc_id] * len(rows),
+                                           *map(list, zip(*rows)))))
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
