@@ -16,13 +16,12 @@ from __future__ import annotations
 import base64
 import os
 import re
-from functools import lru_cache
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventscope.llm.arrow_tasks import map_slices
+from eventscope.llm.arrow_tasks import kept_model, map_slices
 from eventscope.sources.tables import table_path
 
 # Split pattern of the vocabulary: contractions, words, numbers, other signs,
@@ -192,7 +191,7 @@ class WordIds(dict):
         return out
 
 
-@lru_cache(maxsize=1)
+@kept_model
 def word_ids(rank_lines: bytes) -> WordIds:
     """The encoder of a rank file, shared by the tasks of one process."""
     return WordIds(MergeTransducer(parse_ranks(rank_lines)))
@@ -253,7 +252,7 @@ def encode(docs: DataFrame, ranks) -> DataFrame:
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
-                      "doc_id long, ids array<int>")
+                      "doc_id long, ids array<int>", word_ids)
 
 
 def text_of(ids: list[int], token_of: dict[int, bytes]) -> str:
@@ -297,7 +296,7 @@ def encode_and_decode(docs: DataFrame, ranks) -> DataFrame:
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
-                      "doc_id long, ids array<int>, text string")
+                      "doc_id long, ids array<int>, text string", word_ids)
 
 
 def token_digests(decoded: DataFrame) -> DataFrame:

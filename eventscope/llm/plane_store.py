@@ -15,7 +15,6 @@ from __future__ import annotations
 
 import os
 from collections import ChainMap
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventscope.llm.arrow_tasks import map_slices
+from eventscope.llm.arrow_tasks import kept_model, map_slices
 from eventscope.session import output_dir, run_id
 from eventscope.sources.tables import table_path
 
@@ -134,7 +133,7 @@ class WordTokens:
         return packed
 
 
-@lru_cache(maxsize=1)
+@kept_model
 def word_tokens(model_json: str) -> WordTokens:
     """The encoder of a tokenizer file, shared by the tasks of one process."""
     return WordTokens(model_json)
@@ -155,7 +154,7 @@ def tokenize(docs: DataFrame, tokenizer, end_id: int = END_ID) -> DataFrame:
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
-                      "doc_id long, ids binary")
+                      "doc_id long, ids binary", word_tokens)
 
 
 def _chunks(batches):

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventscope.llm.arrow_tasks import map_slices
+from eventscope.llm.arrow_tasks import free_models, map_slices
 from eventscope.llm.labelled import (fit_logistic, in_fold,
                                      labelled_sample)
 from eventscope.sources.sinks import save_table
@@ -231,6 +231,7 @@ def evidence(spark: SparkSession, docs: DataFrame, lexicon: dict[str, float],
 
     @F.pandas_udf(T.ArrayType(T.DoubleType()))
     def found(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        free_models()
         weights = WordWeights(*shared.value)
         for texts in batches:
             yield pd.Series([weights.evidence(text or "") for text in texts],

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from eventscope.llm import byte_bpe, plane_store
+from eventscope.llm.arrow_tasks import map_slices
 
 
 def _ranks():
@@ -48,6 +49,26 @@ def test_encode_and_decode_odd_rows(spark, odd_docs, no_docs):
     assert byte_bpe.encode(no_docs, ranks).count() == 0
 
 
+def test_processes_keep_an_encoder_for_its_own_tasks_only(spark):
+    ranks = byte_bpe.load_ranks(spark)
+    docs = spark.range(0, 64, 1, 16).selectExpr("id AS doc_id", "'a b' AS text")
+
+    def start():
+        held = byte_bpe.word_ids.cache_info().currsize
+
+        def work(doc_ids):
+            yield {"held": [held] * len(doc_ids)}
+        return work
+
+    def held(*model):
+        byte_bpe.encode(docs, ranks).collect()
+        return {row.held for row in map_slices(
+            docs.select("doc_id"), start, "held int", *model).collect()}
+
+    assert 1 in held(byte_bpe.word_ids)
+    assert held() == {0}
+
+
 @given(st.lists(st.integers(0, 2 ** 32 - 1), min_size=1))
 def test_planes_round_trip(ids):
     block = np.array(ids, "<u4")
