@@ -127,8 +127,9 @@ class WordTokens:
         self.known.update(found)
         packed = [b"".join(map(self.known.__getitem__, words))
                   for words in split]
-        for _ in range(len(self.known) - MAX_WORDS):
-            self.known.popitem()  # the last to occur
+        if len(self.known) > MAX_WORDS:
+            for word in found:
+                del self.known[word]
         return packed
 
 
