@@ -16,7 +16,10 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 
+import numpy as np
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,8 +55,12 @@ class MergeTransducer:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
-        self.prefixes = {token[:n] for token in ranks
-                         for n in range(1, len(token))}
+        # Maps each prefix to itself, so that guesses share one object.
+        prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
+        self.prefixes = dict(zip(prefixes, prefixes))
+        # Rank of the merge that makes each token; single bytes need none.
+        self.made = {token: rank if len(token) > 1 else -1
+                     for token, rank in ranks.items()}
         # The two tokens whose merge completes each longer one; a token that
         # merging its own bytes never gives has none.
         self.halves: dict[bytes, list[bytes]] = {}
@@ -93,20 +100,18 @@ class MergeTransducer:
         halves.  At no moment may the two that touch at the border have had a
         merge of their own that came before the next merge of either.
         """
-        halves, rank_of = self.halves, self.ranks.get
+        halves, made, rank_of = self.halves, self.made, self.ranks.get
         if len(right) > 1 and right not in halves:
             return False
         if not left:
             return True
-        none = len(self.ranks)
-        next_left = next_right = none
+        next_left = next_right = none = len(made)
         while True:
             across = rank_of(left + right, none)
             # of equal ranks the pair further left merges first
-            if across < next_left and across <= next_right and across < none:
+            if across < next_left and across <= next_right:
                 return False
-            made_left = rank_of(left) if len(left) > 1 else -1
-            made_right = rank_of(right) if len(right) > 1 else -1
+            made_left, made_right = made[left], made[right]
             if made_left > made_right:
                 next_left, left = made_left, halves[left][1]
             elif made_right >= 0:
@@ -116,37 +121,43 @@ class MergeTransducer:
 
     def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Follow one byte; returns the next state and the tokens emitted."""
-        ended, still_open = [], []
+        rank_of, prefix_of, sign = self.ranks.get, self.prefixes.get, BYTES[byte]
+        ended, after = None, []
         for partial, last, pending in self.guesses[state]:
-            partial += BYTES[byte]
+            partial += sign
             # only one way to cut the text so far into tokens is right
-            if not ended and (rank := self.ranks.get(partial)) is not None \
+            if ended is None and (rank := rank_of(partial)) is not None \
                     and self.agree(last, partial):
-                ended = [(b"", partial, pending + (rank,))]
-            if partial in self.prefixes:
-                still_open.append((partial, last, pending))
-        after = tuple(ended + still_open)
-        shared = ()
-        if all(pending for _, _, pending in after):
-            shared = os.path.commonprefix([g[2] for g in after])
-            after = tuple((partial, last, pending[len(shared):])
-                          for partial, last, pending in after)
+                ended = b"", partial, pending + (rank,)
+            if (prefix := prefix_of(partial)) is not None:
+                after.append((prefix, last, pending))
+        if ended:
+            after.insert(0, ended)
+        shared = 0
+        for tokens in zip(*[pending for _, _, pending in after]):
+            if tokens.count(tokens[0]) < len(after):
+                break
+            shared += 1
+        emitted = after[0][2][:shared]
+        if shared:
+            after = [(partial, last, pending[shared:])
+                     for partial, last, pending in after]
+        after = tuple(after)
         target = self.ids.get(after)
         if target is None:
             target = self.ids[after] = len(self.guesses)
             self.guesses.append(after)
             self.moves.append({})
-        self.moves[state][byte] = target, shared
-        return self.moves[state][byte]
+        self.moves[state][byte] = found = target, emitted
+        return found
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if len(self.guesses) > MAX_STATES:
             self.reset()
-        state, out = 0, []
+        state, out, moves = 0, [], self.moves
         for byte in piece:
-            state, emitted = self.moves[state].get(byte) or self.move(
-                state, byte)
+            state, emitted = moves[state].get(byte) or self.move(state, byte)
             if emitted:
                 out += emitted
         # the guess that ends here comes first
@@ -158,37 +169,66 @@ class WordIds(dict):
     """Token ids per distinct word, a word being text up to the next space.
 
     The split pattern never lets a piece run on past a single space that a
-    visible character follows, so words can be encoded one by one.
+    visible character follows, so words can be encoded one by one.  Ids are
+    packed as 32-bit integers: hundreds of thousands of lists would take more
+    memory, and time whenever Python looks for garbage.
     """
 
     def __init__(self, transducer: MergeTransducer):
         super().__init__()
         self.transducer = transducer
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.signs = {sign: transducer.encode(sign.encode()) for sign in ",."}
-
-    def ids(self, text: str) -> list[int]:
-        return [i for piece in self.split(text)
-                for i in self.transducer.encode(piece.encode())]
+        # Pieces of one character, which make up most pieces beside words.
+        self.single = {sign: self.piece(sign) for sign in ",."}
+
+    def piece(self, piece: str) -> bytes:
+        return array("i", self.transducer.encode(piece.encode())).tobytes()
+
+    def pieces(self, text: str) -> bytes:
+        """Encode text piece by piece, whatever it holds."""
+        out, single = [], self.single
+        for piece in self.split(text):
+            if len(piece) == 1:
+                if piece not in single:
+                    single[piece] = self.piece(piece)
+                out.append(single[piece])
+            elif piece[0] == " " and piece[1:].isalpha():
+                out.append(self[piece[1:]])
+            else:
+                out.append(self.piece(piece))
+        return b"".join(out)
 
-    def __missing__(self, word: str) -> list[int]:
+    def __missing__(self, word: str) -> bytes:
         if word.isalpha():
-            ids = self.transducer.encode(f" {word}".encode())
+            ids = self.piece(f" {word}")
             if len(self) < MAX_WORDS:
                 self[word] = ids
             return ids
-        if word[-1] in self.signs and word[:-1].isalpha():
-            return self[word[:-1]] + self.signs[word[-1]]
-        return self.ids(" " + word)
+        if word and word[-1] in ",." and word[:-1].isalpha():
+            return self[word[:-1]] + self.single[word[-1]]
+        return self.pieces(" " + word)
 
-    def encode(self, text: str) -> list[int]:
+    def pack(self, text: str) -> bytes:
+        """Token ids of a text as packed 32-bit integers."""
         if SPACE_RUN.search(text):
-            return self.ids(text)
+            return self.pieces(text)
         first, *words = text.split(" ")
-        out = self.ids(first)
-        for ids in map(self.__getitem__, words):
-            out += ids
-        return out
+        return self.pieces(first) + b"".join(map(self.__getitem__, words))
+
+    def encode(self, text: str) -> list[int]:
+        return unpack(self.pack(text))
+
+
+def unpack(packed: bytes) -> list[int]:
+    return np.frombuffer(packed, np.int32).tolist()
+
+
+def id_lists(packed: list[bytes]) -> pa.ListArray:
+    """Packed ids of several texts as one column of lists."""
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(
+        pa.array(ends, pa.int32()),
+        pa.array(np.frombuffer(b"".join(packed), np.int32)))
 
 
 @kept_model
@@ -248,7 +288,8 @@ def encode(docs: DataFrame, ranks) -> DataFrame:
 
         def work(doc_ids, texts):
             yield {"doc_id": doc_ids,
-                   "ids": [words.encode(text or "") for text in texts]}
+                   "ids": id_lists([words.pack(text or "")
+                                    for text in texts])}
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,
@@ -290,9 +331,9 @@ def encode_and_decode(docs: DataFrame, ranks) -> DataFrame:
                     for token, rank in words.transducer.ranks.items()}
 
         def work(doc_ids, texts):
-            ids = [words.encode(text or "") for text in texts]
-            yield {"doc_id": doc_ids, "ids": ids,
-                   "text": [text_of(i, token_of) for i in ids]}
+            packed = [words.pack(text or "") for text in texts]
+            yield {"doc_id": doc_ids, "ids": id_lists(packed),
+                   "text": [text_of(unpack(p), token_of) for p in packed]}
         return work
 
     return map_slices(docs.select("doc_id", "text"), start,

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections import ChainMap
+from itertools import accumulate, chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ BLOCK_IDS = 65_536
 # A chunk ends with the document that brings it to this many ids.
 CHUNK_IDS = 1_048_576
 # So many distinct words, the first to occur, keep their ids in a process.
-MAX_WORDS = 200_000
+MAX_WORDS = 500_000
 
 CHUNK_SCHEMA = ("part int, chunk int, n_ids long, doc_ids array<long>, "
                 "n_tokens array<long>, planes array<array<binary>>")
@@ -111,7 +112,20 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        unseen = set().union(*split).difference(self.known)
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.known.get, words))
+        missing = [at for at, packed in enumerate(ids) if packed is None]
+        if missing:
+            found = self.find({words[at] for at in missing})
+            for at in missing:
+                ids[at] = found[words[at]]
+            if len(self.known) + len(found) <= MAX_WORDS:
+                self.known.update(found)
+        ends = list(accumulate(map(len, split), initial=0))
+        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
+
+    def find(self, unseen: set[str]) -> dict[str, bytes]:
+        """Encode words that are not yet known."""
         # a comma or full stop after a letter is a token of its own
         bare = {word: word[:-1] for word in unseen
                 if word[-1] in self.signs and self.ends_in_letter(word[:-1])}
@@ -124,13 +138,7 @@ class WordTokens:
         ids = ChainMap(found, self.known)
         found.update({word: ids[stem] + self.signs[word[-1]]
                       for word, stem in bare.items()})
-        self.known.update(found)
-        packed = [b"".join(map(self.known.__getitem__, words))
-                  for words in split]
-        if len(self.known) > MAX_WORDS:
-            for word in found:
-                del self.known[word]
-        return packed
+        return found
 
 
 @kept_model

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from eventscope.llm import byte_bpe, plane_store
-from eventscope.llm.arrow_tasks import map_slices
+from eventscope.llm.arrow_tasks import (BATCH_SETTING, SLICE_BYTES,
+                                        map_slices)
 
 
 def _ranks():
@@ -33,6 +36,11 @@ def test_ids_equal_the_library(text):
     assert WORDS.encode(text) == LIBRARY.encode_ordinary(text)
 
 
+def test_kept_words_do_not_burden_the_garbage_collector():
+    WORDS.encode("some words that an encoder keeps")
+    assert "encoder" in WORDS and not any(map(gc.is_tracked, WORDS.values()))
+
+
 @given(st.text(), st.integers(1, 5))
 def test_streaming_decode_survives_any_cut(text, step):
     data, stream = text.encode(), byte_bpe.Utf8Stream()
@@ -69,6 +77,29 @@ def test_processes_keep_an_encoder_for_its_own_tasks_only(spark):
     assert held() == {0}
 
 
+def test_texts_reach_a_process_in_bounded_batches(spark):
+    docs = spark.range(0, 6000, 1, 1).selectExpr(
+        "id AS doc_id", "repeat('ab ', 1000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    def largest(setting):
+        spark.conf.set(BATCH_SETTING, setting)
+        map_slices(docs, lambda: None, "doc_id long")
+        return max(row.size for row in
+                   docs.mapInArrow(sizes, "size long").collect())
+
+    before = spark.conf.get(BATCH_SETTING)
+    try:
+        assert largest("64m") < 1.1 * SLICE_BYTES
+        # a smaller setting of the session stays
+        assert largest(str(SLICE_BYTES // 4)) < SLICE_BYTES / 2
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+
+
 @given(st.lists(st.integers(0, 2 ** 32 - 1), min_size=1))
 def test_planes_round_trip(ids):
     block = np.array(ids, "<u4")
@@ -96,6 +127,18 @@ def test_store_returns_what_was_tokenized(spark, odd_docs, no_docs, tmp_path,
     assert plane_store.read_store(spark, empty).count() == 0
 
 
+def test_a_full_word_cache_keeps_its_words(tokenizer_dir, monkeypatch):
+    path = os.path.join(tokenizer_dir, plane_store.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        tokens = plane_store.WordTokens(file.read())
+    monkeypatch.setattr(plane_store, "MAX_WORDS", 4)
+    for text in ("one two, two", "three one four five.", "one\nfive. six"):
+        want = tokens.model.encode(text, add_special_tokens=False).ids
+        packed, = tokens.encode([text])
+        assert np.frombuffer(packed, "<u4").tolist() == want
+    assert set(tokens.known) == {"", "one", "two", "two,"}
+
+
 def test_signs_after_every_letter_equal_the_library(tokenizer_dir):
     path = os.path.join(tokenizer_dir, plane_store.TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:
