@@ -14,8 +14,8 @@ be read alone; a second, small dataset lists where each chunk begins.
 from __future__ import annotations
 
 import os
-from collections import ChainMap
-from itertools import accumulate, chain, pairwise
+import re
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from eventscope.llm.arrow_tasks import kept_model, map_slices
 from eventscope.session import output_dir, run_id
@@ -32,6 +33,9 @@ from eventscope.sources.tables import table_path
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 WORD_END = "</w>"
+# Words that the normalizer only lower-cases, letter by letter, and that are never
+# split: Latin letters but for the dotted capital I, whose dot comes off.
+LATIN_WORD = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+")
 BLOCK_IDS = 65_536
 # A chunk ends with the document that brings it to this many ids.
 CHUNK_IDS = 1_048_576
@@ -74,23 +78,31 @@ class WordTokens:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_str(model_json)
         self.model.encode_special_tokens = True
+        # The same vocabulary for Latin words, without the search for places to
+        # split, which takes longer than the merges.
+        self.latin = Tokenizer(self.model.model)
+        self.latin.pre_tokenizer = Sequence([
+            WhitespaceSplit(), ByteLevel(add_prefix_space=False,
+                                         use_regex=False)])
         self.ends = np.zeros(self.model.get_vocab_size(), bool)
         self.ends[[i for token, i in self.model.get_vocab().items()
                    if token.endswith(WORD_END)]] = True
         self.known = {"": b""}
         self.plain: dict[str, bool] = {}
-        self.signs = dict(zip(",.", self.pack([",", "."])))
 
     def pack(self, words: list[str]) -> list[bytes]:
         return [np.array(found.ids, "<u4").tobytes() for found in
                 self.model.encode_batch_fast(words, add_special_tokens=False)]
 
-    def pack_plain(self, words: list[str]) -> list[bytes]:
+    def pack_plain(self, words: list[str], latin: bool) -> list[bytes]:
         """Encode words of letters only, each of which closes one word end."""
         out = []
         for at in range(0, len(words), 1000):
             part = words[at:at + 1000]
-            packed = self.pack([" ".join(part)])[0]
+            text = " ".join(part)
+            packed = np.array(self.latin.encode_batch_fast(
+                [text.lower()], add_special_tokens=False)[0].ids,
+                "<u4").tobytes() if latin else self.pack([text])[0]
             ends = 4 * (np.flatnonzero(
                 self.ends[np.frombuffer(packed, "<u4")]) + 1)
             out += [packed[a:b] for a, b in zip([0, *ends], ends)] \
@@ -112,32 +124,35 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        words = list(chain.from_iterable(split))
-        ids = list(map(self.known.get, words))
-        missing = [at for at, packed in enumerate(ids) if packed is None]
-        if missing:
-            found = self.find({words[at] for at in missing})
-            for at in missing:
-                ids[at] = found[words[at]]
-            if len(self.known) + len(found) <= MAX_WORDS:
-                self.known.update(found)
-        ends = list(accumulate(map(len, split), initial=0))
-        return [b"".join(ids[a:b]) for a, b in pairwise(ends)]
+        known = self.known
+        found = self.find(set().union(*split).difference(known))
+        full = len(known) + len(found) > MAX_WORDS
+        known.update(found)
+        packed = [b"".join(map(known.__getitem__, words)) for words in split]
+        if full:
+            for word in found:
+                del known[word]
+        return packed
 
     def find(self, unseen: set[str]) -> dict[str, bytes]:
         """Encode words that are not yet known."""
-        # a comma or full stop after a letter is a token of its own
-        bare = {word: word[:-1] for word in unseen
-                if word[-1] in self.signs and self.ends_in_letter(word[:-1])}
-        new = list({bare.get(word, word) for word in unseen}.difference(
-            self.known))
-        plain = [word for word in new if word.isalpha()]
-        other = [word for word in new if not word.isalpha()]
-        found = dict(zip(plain + other,
-                         self.pack_plain(plain) + self.pack(other)))
-        ids = ChainMap(found, self.known)
-        found.update({word: ids[stem] + self.signs[word[-1]]
-                      for word, stem in bare.items()})
+        # signs after a letter are split off together
+        bare = {word: stem for word in unseen
+                if (stem := word.rstrip(punctuation)) != word
+                and self.ends_in_letter(stem)}
+        signs = list({word[len(stem):] for word, stem in bare.items()})
+        tails = dict(zip(signs, self.pack(signs)))
+        latin, plain, other = [], [], []
+        for word in unseen.difference(bare).union(bare.values()).difference(
+                self.known):
+            (latin if LATIN_WORD.fullmatch(word) else
+             plain if word.isalpha() else other).append(word)
+        found = dict(zip(latin + plain + other, self.pack_plain(latin, True)
+                         + self.pack_plain(plain, False) + self.pack(other)))
+        for word, stem in bare.items():
+            ids = found.get(stem)
+            found[word] = (self.known[stem] if ids is None else ids) \
+                + tails[word[len(stem):]]
         return found
 
 

@@ -139,6 +139,21 @@ def test_a_full_word_cache_keeps_its_words(tokenizer_dir, monkeypatch):
     assert set(tokens.known) == {"", "one", "two", "two,"}
 
 
+def test_latin_words_are_not_searched_for_places_to_split(tokenizer_dir,
+                                                          monkeypatch):
+    path = os.path.join(tokenizer_dir, plane_store.TOKENIZER_FILE)
+    with open(path, encoding="utf-8") as file:
+        tokens = plane_store.WordTokens(file.read())
+    searched, pack = set(), tokens.pack
+    monkeypatch.setattr(tokens, "pack", lambda words: searched.update(words)
+                        or pack(words))
+    text = "Größe naïve$$$ Ÿtta, plain?! naïve!! it's"
+    packed, = tokens.encode([text])
+    assert np.frombuffer(packed, "<u4").tolist() == tokens.model.encode(
+        text, add_special_tokens=False).ids
+    assert searched == {"$$$", ",", "?!", "!!", "it's"}
+
+
 def test_signs_after_every_letter_equal_the_library(tokenizer_dir):
     path = os.path.join(tokenizer_dir, plane_store.TOKENIZER_FILE)
     with open(path, encoding="utf-8") as file:
