@@ -78,13 +78,23 @@ def _signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def _sketch(shingles: np.ndarray) -> np.ndarray:
-    """One byte of the smallest hash in each part of the range; 0 for none."""
+    """Four bits of the smallest hash in each part of the range; 0 for none.
+
+    Sketches travel with every posting of a list, so two parts share a byte.
+    """
     parts, first = np.unique(shingles // np.uint64((1 << 64) // SKETCH_PARTS),
                              return_index=True)
     sketch = np.zeros(SKETCH_PARTS, np.uint8)
-    sketch[parts.astype(np.int64)] = shingles[first] % np.uint64(255) + \
+    sketch[parts.astype(np.int64)] = shingles[first] % np.uint64(15) + \
         np.uint64(1)
-    return sketch
+    return sketch[::2] << 4 | sketch[1::2]
+
+
+def _sketch_parts(packed: list) -> np.ndarray:
+    """The values of several packed sketches, one row each."""
+    both = np.frombuffer(b"".join(packed), np.uint8).reshape(
+        -1, SKETCH_PARTS // 2)
+    return np.concatenate([both >> 4, both & 15], axis=1)
 
 
 def _postings(packed: bytes) -> np.ndarray:
@@ -205,10 +215,12 @@ def _with_both(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
 
 def wanted_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int
                 ) -> DataFrame:
-    """Full shingle sets of the documents in ``wanted``."""
-    wanted = wanted.select("doc_id").distinct()
-    texts = keep_likely(docs.select("doc_id", "text"), wanted, "doc_id")
-    return shingle_sets(texts.join(wanted, "doc_id"), shingle_words)
+    """Full shingle sets of the documents in ``wanted``, and of a few others.
+
+    Texts stay where they are read: joins on the sets leave out the others.
+    """
+    return shingle_sets(keep_likely(docs.select("doc_id", "text"), wanted,
+                                    "doc_id"), shingle_words)
 
 
 def centre_links(spark: SparkSession, pairs: DataFrame, classes: DataFrame,
@@ -241,8 +253,7 @@ def _likely_groups(ids: list, components: list, sizes: list, low_bytes: list,
     ids, components = ids[order], components[order]
     rows = np.frombuffer(b"".join(low_bytes), np.uint8).reshape(
         -1, COORDINATES)[order]
-    sketches = np.frombuffer(b"".join(sketches), np.uint8).reshape(
-        -1, SKETCH_PARTS)[order]
+    sketches = _sketch_parts(sketches)[order]
     found = set()
     # the largest group comes last and has no larger one to join
     smaller = np.count_nonzero(components != components[-1])

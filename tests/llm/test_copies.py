@@ -116,3 +116,13 @@ def test_key_filter_loses_no_wanted_row(spark):
     assert kept.join(keys, "id").count() == keys.count()
     assert kept.count() < 1.02 * keys.count()
     assert keep_likely(rows, keys.limit(0), "id").count() == 0
+
+
+def test_texts_are_not_shuffled_for_their_shingle_sets(spark, babble):
+    docs = spark.createDataFrame([(i, babble(i)) for i in range(20)],
+                                 "doc_id long, text string")
+    wanted = docs.filter("doc_id < 5").select("doc_id")
+    with_hint = near_dedup.wanted_sets(docs, wanted.hint("merge"), 5)
+    plan = with_hint._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan
+    assert {row.doc_id for row in with_hint.collect()} >= set(range(5))
