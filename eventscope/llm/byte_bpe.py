@@ -14,6 +14,7 @@ built when a text first needs them.
 from __future__ import annotations
 
 import base64
+import marshal
 import os
 import re
 from array import array
@@ -50,6 +51,14 @@ def parse_ranks(lines: bytes) -> dict[bytes, int]:
             for token, rank in map(bytes.split, lines.splitlines())}
 
 
+def packed_state(guesses: tuple) -> bytes:
+    """Guesses as bytes that are equal whenever the guesses are.
+
+    Later versions of the format mark objects that occur twice.
+    """
+    return marshal.dumps(guesses, 2)
+
+
 class MergeTransducer:
     """Encodes one piece of text at a time under a ranked merge table."""
 
@@ -72,11 +81,15 @@ class MergeTransducer:
 
     def reset(self) -> None:
         # A guess is (bytes since its last token end, last token, tokens not
-        # yet emitted); a state is the set of guesses still open.
-        start = ((b"", b"", ()),)
+        # yet emitted); a state is the set of guesses still open.  States are
+        # kept as bytes, which take a fraction of the memory of nested tuples.
+        start = packed_state(((b"", b"", ()),))
         self.ids = {start: 0}
         self.guesses = [start]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # 256 * next state by 256 * state + byte, inverted where the move emits
+        # tokens, which ``emitted`` holds.
+        self.moves: dict[int, int] = {}
+        self.emitted: dict[int, tuple[int, ...]] = {}
 
     def merge(self, piece: bytes, least: int = 1) -> list[bytes]:
         """Merge the lowest-ranked neighbouring pair until none is left, or
@@ -119,11 +132,12 @@ class MergeTransducer:
             else:
                 return True
 
-    def move(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Follow one byte; returns the next state and the tokens emitted."""
+    def move(self, step: int) -> int:
+        """Find the entry of ``moves`` for one byte after one state."""
+        state, byte = divmod(step, 256)
         rank_of, prefix_of, sign = self.ranks.get, self.prefixes.get, BYTES[byte]
         ended, after = None, []
-        for partial, last, pending in self.guesses[state]:
+        for partial, last, pending in marshal.loads(self.guesses[state]):
             partial += sign
             # only one way to cut the text so far into tokens is right
             if ended is None and (rank := rank_of(partial)) is not None \
@@ -142,26 +156,33 @@ class MergeTransducer:
         if shared:
             after = [(partial, last, pending[shared:])
                      for partial, last, pending in after]
-        after = tuple(after)
+        after = packed_state(tuple(after))
         target = self.ids.get(after)
         if target is None:
             target = self.ids[after] = len(self.guesses)
             self.guesses.append(after)
-            self.moves.append({})
-        self.moves[state][byte] = found = target, emitted
-        return found
+        target *= 256
+        if emitted:
+            self.emitted[step] = emitted
+            target = ~target
+        self.moves[step] = target
+        return target
 
     def encode(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
         if len(self.guesses) > MAX_STATES:
             self.reset()
-        state, out, moves = 0, [], self.moves
+        state, out, next_of = 0, [], self.moves.get
         for byte in piece:
-            state, emitted = moves[state].get(byte) or self.move(state, byte)
-            if emitted:
-                out += emitted
+            step = state + byte
+            state = next_of(step)
+            if state is None:
+                state = self.move(step)
+            if state < 0:
+                out += self.emitted[step]
+                state = ~state
         # the guess that ends here comes first
-        out += self.guesses[state][0][2]
+        out += marshal.loads(self.guesses[state // 256])[0][2]
         return out
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import gc
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,18 @@ def test_kept_words_do_not_burden_the_garbage_collector():
     assert "encoder" in WORDS and not any(map(gc.is_tracked, WORDS.values()))
 
 
+def test_states_of_the_encoder_take_little_memory(babble):
+    model = byte_bpe.MergeTransducer(byte_bpe.parse_ranks(_ranks()))
+    words = [f" {word}".encode() for word in set(babble(5, 20_000).split())]
+    tracemalloc.start()
+    for word in words:
+        model.encode(word)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert len(model.guesses) > 500
+    assert size / len(model.guesses) < 600
+
+
 @given(st.text(), st.integers(1, 5))
 def test_streaming_decode_survives_any_cut(text, step):
     data, stream = text.encode(), byte_bpe.Utf8Stream()
